@@ -13,10 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ticket_day
 from tillroll.jobs.basket_sql import client_hash_sql, product_tables_sql
 from tillroll.jobs.products import window_tables
-from tillroll.operators import cleaning as cln
 from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, Window
 from tillroll.schemas import TICKETS
 from tillroll.session import output_folder
@@ -49,15 +47,6 @@ def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.export_rejects(ex.parse_records(ticket_export(spark, tables_dir)))
 
 
-def clean_tickets(parsed: DataFrame) -> DataFrame:
-    """Accepted tickets of parsed records: not corrupt, with a client; junk items removed."""
-    accepted = parsed.where(~F.col("corrupt") & F.col("client").isNotNull())
-    return accepted.select(
-        "seq", "ticket_id", "mall", ticket_day("date").alias("day"), "client",
-        cln.clean_items(F.col("items")).alias("items"),
-    )
-
-
 def write_ingest(parsed: DataFrame, folder: str) -> DataFrame:
     """Writes the clean tickets (partitioned by day) and the quarantine; returns the stored tickets.
 
@@ -69,7 +58,7 @@ def write_ingest(parsed: DataFrame, folder: str) -> DataFrame:
     staged = parsed.persist()
     try:
         ex.export_rejects(staged).write.mode("overwrite").parquet(f"{out}/rejects")
-        clean_tickets(staged).write.mode("overwrite").partitionBy("day").parquet(f"{out}/tickets")
+        ex.clean_tickets(staged).write.mode("overwrite").partitionBy("day").parquet(f"{out}/tickets")
     finally:
         staged.unpersist()
     return read_tickets(spark, f"{out}/tickets")

@@ -27,6 +27,13 @@ class ProductTables:
         self.tickets = tickets
         self.first_id = first_id
 
+    @classmethod
+    def from_line_groups(cls, groups: DataFrame, first_id: int = cat.FIRST_PRODUCT_ID) -> "ProductTables":
+        """Tables built from line sums ``(client, ticket_id, product, units, amount, lines)``."""
+        tables = cls(groups, None, first_id)
+        tables.__dict__["line_groups"] = groups
+        return tables
+
     @cached_property
     def line_groups(self) -> DataFrame:
         """Lines summed per (client, ticket, product, units): the one shuffle of the lines.
