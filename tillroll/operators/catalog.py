@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import exact_mean_price
+from tillroll.functions.exact import exact_mean_prices
 from tillroll.operators.ids import dense_ids
 
 FIRST_PRODUCT_ID = 100000
@@ -40,7 +40,8 @@ def average_price(lines: DataFrame) -> DataFrame:
 
 
 def mean_price(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("product").agg(exact_mean_price("units", "amount", "lines").alias("avg_price"))
+    """Exact mean unit price per product from ``price_parts`` rows."""
+    return exact_mean_prices(parts.where(F.col("product").isNotNull()))
 
 
 def product_ids(parts: DataFrame, start: int = FIRST_PRODUCT_ID) -> DataFrame:
