@@ -17,6 +17,7 @@ from tillroll.operators import catalog as cat
 from tillroll.operators import clients as cl
 from tillroll.operators import rankings as rk
 from tillroll.operators import sales as sa
+from tillroll.session import shared_dir
 
 
 class ProductTables:
@@ -38,10 +39,13 @@ class ProductTables:
     def line_groups(self) -> DataFrame:
         """Lines summed per (client, ticket, product, units): the one shuffle of the lines.
 
-        Mean prices and merged ticket products both roll up from it, so the
-        scan and this exchange are shared by every table of the window.
+        Mean prices, product ids and merged ticket products all roll up from
+        it.  It is checkpointed to the shared folder when first used, so the
+        baskets are scanned once per window however many tables follow, and a
+        lost executor re-reads the checkpoint instead of the baskets.
         """
-        return sa.line_groups(self.lines)
+        shared_dir(self.lines.sparkSession)
+        return sa.line_groups(self.lines).checkpoint(eager=True)
 
     @cached_property
     def parts(self) -> DataFrame:
