@@ -29,7 +29,7 @@ def col_of(c: Column | str) -> Column:
 def client_hash(client: Column | str) -> Column:
     """Fold a 64-bit client id into 32 bits: low half of ``v XOR (v >>> 32)``.
 
-    This is the recommender's historical user id; distinct clients can collide.
+    This is the user id of the saved interaction layout; distinct clients can collide.
     """
     v = col_of(client)
     folded = v.bitwiseXOR(F.shiftrightunsigned(v, 32))

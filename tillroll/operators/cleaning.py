@@ -135,9 +135,26 @@ def ticket_lines(tickets: DataFrame) -> DataFrame:
     )
 
 
+def item_leaves(items: str = "items") -> Column:
+    """Baskets as an array of (name, units, amount) built from the three leaf arrays.
+
+    Referencing the leaves lets Parquet skip every other item field (nested
+    column pruning); a null element becomes a struct of nulls, which the line
+    rules drop like any item without a name.
+    """
+    return F.arrays_zip(
+        F.col(f"{items}.name").alias("name"), F.col(f"{items}.units").alias("units"), F.col(f"{items}.amount").alias("amount")
+    )
+
+
 def window_lines(baskets: DataFrame, window: Window) -> DataFrame:
     """The cleaned purchase lines of the window: known clients, no junk, no zero units."""
-    return ticket_lines(drop_anonymous_tickets(basket_tickets(baskets, window)))
+    known = baskets.where(raw_date_in_window(window) & F.col("client").isNotNull())
+    tickets = known.select(
+        "seq", F.col("_id").alias("ticket_id"), "mall", ticket_day("date").alias("day"), "client",
+        item_leaves().alias("items"),
+    ).where(day_in_window(window))
+    return ticket_lines(tickets)
 
 
 def client_tickets(baskets: DataFrame, client: int, window: Window) -> DataFrame:
