@@ -93,7 +93,8 @@ class ProductTables:
 
     @cached_property
     def item_stats(self) -> DataFrame:
-        return sa.item_stats(self.catalog, self.sales)
+        """The product table, checkpointed: one row per product, read by every ranking and share."""
+        return sa.item_stats(self.catalog, self.sales).checkpoint(eager=True)
 
     @cached_property
     def clients(self) -> DataFrame:
