@@ -79,29 +79,48 @@ def client_exists(requests: DataFrame, tickets: DataFrame) -> DataFrame:
 def windowed_product_income(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """Income and line count of every product in each ``(start, end)`` window, without copying lines.
 
-    Lines are summed per (product, day), then accumulated per product over a
-    dense run of days from its first sale to the last day of data, so the
-    income of ``[start, end]`` is the running total at ``end`` minus the one at
-    ``start - 1``.  Each window therefore joins two days of running totals
-    (an equi-join on the day), whatever its length, and each product's running
-    total is one small sorted partition.
+    The income of ``[start, end]`` is the running total at ``end`` minus the
+    one at ``start - 1``, so only those endpoint days matter.  Lines are summed
+    per (product, day); each sale day is assigned to the first endpoint on or
+    after it (a table with one row per distinct sale day, broadcast); the sums
+    are rolled up per (product, endpoint) and accumulated over the numbered
+    endpoints.  Work grows with products × distinct endpoints - never with
+    lines × windows - and each product's running total is one small sorted
+    partition.
     """
     daily = lines.groupBy("product", "day").agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("n"))
-    last_day = daily.agg(F.max("day")).scalar()
-    first = daily.groupBy("product").agg(F.min("day").alias("first"))
-    dense = first.select("product", F.explode(F.sequence("first", last_day)).alias("day"))
-    running = W.partitionBy("product").orderBy("day").rowsBetween(W.unboundedPreceding, W.currentRow)
-    totals = dense.join(daily, ["product", "day"], "left").select(
+    ends = windows.select("start", "end", F.col("end").alias("point"), F.lit(1).alias("sign"))
+    befores = windows.select("start", "end", F.date_sub("start", 1).alias("point"), F.lit(-1).alias("sign"))
+    points = ends.unionByName(befores)
+    # One row per distinct endpoint day (at most the days of the calendar), numbered in order.
+    marks = points.select("point").distinct().select(
+        "point", F.row_number().over(W.orderBy("point")).alias("idx")
+    )
+    # One row per distinct sale day: the first endpoint on or after it.
+    sale_days = daily.select("day").distinct()
+    buckets = (
+        sale_days.join(F.broadcast(marks), F.col("day") <= F.col("point"))
+        .groupBy("day")
+        .agg(F.min("idx").alias("idx"))
+    )
+    per_mark = (
+        daily.join(F.broadcast(buckets), "day")
+        .groupBy("product", "idx")
+        .agg(F.sum("income").alias("income"), F.sum("n").alias("n"))
+    )
+    last_idx = marks.agg(F.max("idx")).scalar()
+    first = per_mark.groupBy("product").agg(F.min("idx").alias("first"))
+    dense = first.select("product", F.explode(F.sequence("first", last_idx)).alias("idx"))
+    running = W.partitionBy("product").orderBy("idx").rowsBetween(W.unboundedPreceding, W.currentRow)
+    totals = dense.join(per_mark, ["product", "idx"], "left").select(
         "product",
-        "day",
+        "idx",
         F.sum(F.coalesce("income", F.lit(0))).over(running).alias("cum_income"),
         F.sum(F.coalesce("n", F.lit(0))).over(running).alias("cum_n"),
     )
-    ends = windows.select("start", "end", F.least("end", last_day).alias("day"), F.lit(1).alias("sign"))
-    befores = windows.select("start", "end", F.date_sub("start", 1).alias("day"), F.lit(-1).alias("sign"))
-    points = ends.unionByName(befores)
+    lookups = points.join(F.broadcast(marks), "point").select("start", "end", "idx", "sign")
     return (
-        totals.join(points, "day")
+        totals.join(F.broadcast(lookups), "idx")
         .groupBy("start", "end", "product")
         .agg(
             F.sum(F.col("cum_income") * F.col("sign")).cast("decimal(38,2)").alias("income"),
