@@ -8,7 +8,9 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
-
+from tillroll.jobs import sources as jobs
+from tillroll.operators import cleaning as cln
+from tillroll.params import Window
 from tillroll.sources import export as ex
 from tillroll.sources import text as tx
 from tillroll.sources.tables import read_table
@@ -109,3 +111,15 @@ def test_ticket_json_arrays_round_trip(spark, tmp_path):
     assert [(r.seq, r.ticket_id, r.mall, r.client) for r in rows] == [(1, 10, 3, 7), (2, 10, None, None)]
     assert [tuple(i) if i else None for i in rows[0]["items"]] == [("A", 2, Decimal("1.50")), None]
     assert rows[1]["items"] == []
+
+
+def test_ingest_writes_tickets_and_quarantine_in_one_table(spark, data_root, tmp_path):
+    export = read_table(spark, os.path.join(data_root, "odd"), "ticket_export")
+    parsed = ex.parse_records(export)
+    tickets = jobs.write_ingest(parsed, str(tmp_path))
+    rejects = jobs.read_ingest_rejects(spark, str(tmp_path))
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, ex.export_rejects(parsed).collect()))
+    assert sorted(map(repr, tickets.collect())) == sorted(map(repr, ex.clean_tickets(parsed).collect()))
+    window = cln.in_window(tickets, Window.of("2016-12-31", 30))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "status" in plan and "day" in plan

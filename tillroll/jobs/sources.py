@@ -48,27 +48,37 @@ def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingest(parsed: DataFrame, folder: str) -> DataFrame:
-    """Writes the clean tickets (partitioned by day) and the quarantine; returns the stored tickets.
+    """Writes the clean tickets and the quarantine in one pass; returns the stored tickets.
 
-    Both folders are overwritten, so a rerun replaces the previous result.  The
-    parse is persisted for the two writes so each record is parsed once.
+    Every record is parsed once: accepted tickets and corrupt records go to
+    one table partitioned by ``status`` and then by day, so readers of either
+    part prune the other away.  The folder is overwritten, so a rerun
+    replaces the previous result.
     """
     spark = parsed.sparkSession
-    out = folder.rstrip("/")
-    staged = parsed.persist()
-    try:
-        ex.export_rejects(staged).write.mode("overwrite").parquet(f"{out}/rejects")
-        ex.clean_tickets(staged).write.mode("overwrite").partitionBy("day").parquet(f"{out}/tickets")
-    finally:
-        staged.unpersist()
-    return read_tickets(spark, f"{out}/tickets")
+    path = f"{folder.rstrip('/')}/records"
+    ex.ingest_records(parsed).write.mode("overwrite").partitionBy("status", "day").parquet(path)
+    return read_tickets(spark, path)
 
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """A stored tickets table; the day comes from its partition folders."""
+    """A stored tickets table; the day comes from its partition folders.
+
+    A folder written by ``write_ingest`` also holds the quarantine; only its
+    accepted part is read.
+    """
+    if path.rstrip("/").endswith("/records"):
+        stored = spark.read.schema(ex.INGEST_RECORDS).parquet(path).where(F.col("status") == ex.ACCEPTED)
+        return stored.select(*TICKETS.fieldNames())
     return spark.read.schema(TICKETS).parquet(path).select(*TICKETS.fieldNames())
 
 
+def read_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine written by ``write_ingest``: seq, source file and record text."""
+    stored = spark.read.schema(ex.INGEST_RECORDS).parquet(f"{folder.rstrip('/')}/records")
+    return stored.where(F.col("status") == ex.REJECTED).select("seq", "source_file", "record")
+
+
 def ingest_ticket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the raw export into a clean tickets table and a quarantine, both written."""
     folder = output_folder(spark, "ingest_ticket_export", _source_key(tables_dir))
