@@ -11,6 +11,7 @@ from compare import normal
 from tillroll.operators import cleaning as cln
 from tillroll.params import Window
 from tillroll.plans.product_tables import ProductTables
+from tillroll.sources import export as ex
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest as st
 
@@ -77,3 +78,14 @@ def test_item_stats_stream_ends_equal_to_batch(spark, landed, tmp_path):
     st.start_item_stats(st.table_stream(spark, str(landing), files_per_trigger=1), window, out, ck).awaitTermination()
     expected = ProductTables(cln.window_lines(baskets, window)).item_stats
     assert rows_of(st.read_item_stats(spark, out)) == rows_of(expected)
+
+
+def test_export_stream_equals_batch_tickets_and_quarantine(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "odd")
+    source = st.table_stream(spark, os.path.join(tables_dir, "ticket_export.parquet"), files_per_trigger=1)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    st.start_export_ingest(source, out, ck).awaitTermination()
+    st.start_export_ingest(st.table_stream(spark, os.path.join(tables_dir, "ticket_export.parquet")), out, ck).awaitTermination()
+    parsed = ex.parse_records(read_table(spark, tables_dir, "ticket_export"))
+    assert rows_of(st.read_stream_tickets(spark, out)) == rows_of(ex.clean_tickets(parsed))
+    assert rows_of(st.read_stream_rejects(spark, out)) == rows_of(ex.export_rejects(parsed))
