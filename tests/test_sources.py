@@ -36,10 +36,13 @@ def test_parse_flags_only_syntax_errors(spark):
         (4, "f", ""),
         (5, "f", '{ "_id" : 6 } trailing'),
         (6, "f", '{ "_id" : 7, "items" : [] }'),
+        (7, "f", '{ "_id" : 8 }\n{ "_id" : 9 }'),
+        (8, "f", '{ "_id" : 10, "items" : [ { "name" : "A}{B", "units" : 1, "amount" : 1.00 } ] }'),
     ]
     df = spark.createDataFrame(rows, "seq bigint, source_file string, record string")
     parsed = {r.seq: r for r in ex.parse_records(df).collect()}
-    assert [s for s, r in sorted(parsed.items()) if r.corrupt] == [2, 3, 4, 5]
+    assert [s for s, r in sorted(parsed.items()) if r.corrupt] == [2, 3, 4, 5, 7]
+    assert parsed[8]["items"][0].name == "A}{B"
     first = parsed[1]
     assert (first.ticket_id, first.mall, first.client) == (5, None, 77000000001)
     assert [tuple(i) if i is not None else None for i in first["items"]] == [
