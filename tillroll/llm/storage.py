@@ -1,0 +1,14 @@
+"""Intermediate tables kept in the cluster's shared folder, so that a lost executor costs no recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.session import run_folder
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written once as Parquet to a new shared folder and read back from there."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
