@@ -75,22 +75,26 @@ def _bit(column: str):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS))
 
 
-def _filter_batches(batches, bits):
-    allowed = bits.value
+def _filter_batches(batches, bits, likely: bool):
+    marked = bits.value
     for batch in batches:
         bit = batch.column("_bit").to_numpy(zero_copy_only=False)
-        yield batch.drop_columns("_bit").filter(pa.array((allowed[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+        yield batch.drop_columns("_bit").filter(pa.array((marked[bit >> 3] >> (bit & 7) & 1).astype(bool) == likely))
 
 
-def keep_likely(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Rows of `df` whose `column` may be among the `keys`: all that are, and few others. Spares a shuffle most rows."""
+def split_by_keys(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of `df` whose `column` may be among the `keys`, and the rows whose `column` is surely not.
+
+    A join with the keys needs the first only, which spares a shuffle most rows. `column` must not be null.
+    """
     bits = keys.select(_bit(column).alias("_bit"))
     pages = bits.groupBy(F.shiftright("_bit", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("_bit").bitwiseAND(F.lit(32767))).alias("bits"))
     allowed = np.zeros(FILTER_BITS // 8, np.uint8)
     for page in pages.toLocalIterator():
         allowed[page.page * 4096 : (page.page + 1) * 4096] = np.frombuffer(page.bits, np.uint8)
     sent = df.sparkSession.sparkContext.broadcast(allowed)
-    return df.withColumn("_bit", _bit(column)).mapInArrow(partial(_filter_batches, bits=sent), df.schema)
+    marked = df.withColumn("_bit", _bit(column))
+    return tuple(marked.mapInArrow(partial(_filter_batches, bits=sent, likely=x), df.schema) for x in (True, False))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -158,7 +162,7 @@ def _compare_batches(batches, width: int, percent: int):
 
 def _compare(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare all documents of each (region, part) with one another."""
-    texts = keep_likely(docs, "doc_id", members)
+    texts, _ = split_by_keys(docs, "doc_id", members)
     rows = members.join(texts, "doc_id").select("region", "part", "doc_id", "text")
     sorted_rows = rows.repartition("region", "part").sortWithinPartitions("region", "part", "doc_id")
     return stored(sorted_rows.mapInArrow(partial(_compare_batches, width=width, percent=percent), _COMPARED_SCHEMA), "jaccard_join")
@@ -173,7 +177,8 @@ def _regions(docs: DataFrame, survey: DataFrame, width: int, percent: int) -> Da
     rare = stored(docs.mapInArrow(partial(_rare_batches, counts=sent, width=width, percent=percent), "shingle long, doc_id long"), "jaccard_join")
     pivots = rare.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("_last")).where("region < _last").drop("_last")
     pivots = stored(pivots, "jaccard_join")
-    near = keep_likely(rare, "shingle", pivots).join(pivots, "shingle").select("region", "doc_id").distinct()
+    likely, _ = split_by_keys(rare, "shingle", pivots)
+    near = likely.join(pivots, "shingle").select("region", "doc_id").distinct()
     firsts = survey.where("n_shingles > 0").groupBy("n_shingles", "high", "low").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     return near.join(firsts, "doc_id").select("region", "doc_id")
 

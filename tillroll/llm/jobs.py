@@ -15,12 +15,24 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.bpe_automaton import encode_documents
 from tillroll.llm.fertility import judge_documents, measure_texts
+from tillroll.llm.jaccard_join import jaccard_classes, split_by_keys
 from tillroll.llm.ordinal_quality import fit_quality, grade_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
 from tillroll.llm.storage import stored
+from tillroll.llm.url_filter import UrlRule, judge_urls
+from tillroll.llm.vector_join import vector_classes
+from tillroll.llm.wrappers import extract_pages
 from tillroll.sources.tables import read_table
 
+#: Hosts and paths judged by hand; the longest that fits a url decides.
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 #: The chance of the best grade from which a document is kept.
 KEPT_CHANCE = 0.5
 
@@ -79,6 +91,11 @@ def encoding_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return encode_documents(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir), _encoding_digests, schema)
 
 
+def judged_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`docs` with `measures`, `base_failed` and `kept`; they are stored once, as the bands need all measures first."""
+    return judge_documents(stored(measure_texts(docs, tokenizer_path("piece_bpe_32k.model", tokenizer_dir)), "token_quality"))
+
+
 def token_quality(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Word and token measures of every document, and whether they pass the rules and their language's bands."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
@@ -107,3 +124,30 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences of 4,096 tokens."""
     return packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path and verdict, with the listed rule that gave it, if one did."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_pages(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and its class of near copies."""
+    return jaccard_classes(read_table(spark, tables_dir, "documents"))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """`docs` without those that have a near copy of smaller id."""
+    dropped = stored(jaccard_classes(docs).where("component_id != doc_id").select("doc_id"), "near_copies")
+    likely, others = split_by_keys(docs, "doc_id", dropped)
+    return others.union(likely.join(dropped, "doc_id", "left_anti").select(docs.columns))
+
+
+def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near copies with the same label, its class, and whether it stands for the class."""
+    return vector_classes(read_table(spark, tables_dir, "embeddings"))
