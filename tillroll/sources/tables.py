@@ -9,19 +9,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder``; filters and projections push down to the scan.
-
-    A table stored as fewer splits (row groups) than the cluster has cores
-    would run every following step in that many tasks, so it is spread over
-    ``min_splits`` partitions (default: the default parallelism) by ranges of
-    its first column, the table's key, which keeps rows that are near in
-    storage order together (a day-partitioned write then opens few files per
-    task).  Filters and column pruning still reach the scan.  A large table
-    already has more splits than cores and is left as it is.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    wanted = min_splits or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartitionByRange(wanted, df.columns[0])
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder`` as stored; filters and projections push down to the scan."""
+    return spark.read.parquet(table_path(folder, name))
