@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.pieces import runs
@@ -21,13 +23,15 @@ COUNT_GROUPS = 1 << 16
 FILTER_BITS = 1 << 26
 #: Documents compared in one task at a time; larger regions are split into parts of about this size.
 PART_SIZE = 256
+#: Bytes of text hashed at a time, which takes about 50 times as much memory.
+_HASHED_SIZE = 1 << 20
 
 _SURVEY_SCHEMA = "doc_id long, n_shingles long, high long, low long, count_group int, n_found long"
 _COMPARED_SCHEMA = "region long, part long, doc_id long, root long, shell int, near_pivot boolean"
 
 
 def _shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    for a, b in runs(texts):
+    for a, b in runs(texts, _HASHED_SIZE):
         yield from map(np.unique, text_shingles(texts[a:b], width))
 
 
@@ -117,8 +121,11 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _compare_part(ids: np.ndarray, sets: list[np.ndarray], pivot: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each document of one part: the smallest document it is linked to, its distance shell, and whether it reaches the pivot."""
+def _compare_part(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each document of one part: the smallest document it is linked to, its distance shell, and whether it reaches the pivot.
+
+    Documents come in the order of their ids, and the pivot has the smallest.
+    """
     shared = overlaps(sets)
     sizes = shared.diagonal()
     union = sizes[:, None] + sizes[None, :] - shared
@@ -129,10 +136,9 @@ def _compare_part(ids: np.ndarray, sets: list[np.ndarray], pivot: int, percent:
         if (lower >= root).all():
             break
         root = np.minimum(root, lower)
-    at = int(np.flatnonzero(ids == pivot)[0]) if pivot in ids else 0
     # Whole numbers: a shell is as wide as the greatest distance of a link.
-    shell = 100 * (union[at] - shared[at]) // np.maximum((100 - percent) * union[at], 1)
-    return root, shell, root == root[at]
+    shell = 100 * (union[0] - shared[0]) // np.maximum((100 - percent) * union[0], 1)
+    return root, shell, root == root[0]
 
 
 def _compare_batches(batches, width: int, percent: int):
@@ -141,12 +147,14 @@ def _compare_batches(batches, width: int, percent: int):
 
     def compared(table: pa.Table) -> pa.RecordBatch:
         region, part, ids = (table.column(x).to_numpy() for x in ("region", "part", "doc_id"))
-        sets = list(_shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width))
         starts = np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (part[1:] != part[:-1])]))
-        made = [_compare_part(ids[a:b], sets[a:b], region[a], percent) for a, b in zip(starts, [*starts[1:], len(ids)])]
+        packed, made = table.column("packed").to_pylist(), []
+        for a, b in zip(starts, [*starts[1:], len(ids)]):
+            made.append(_compare_part(ids[a:b], list(_shingle_sets([unpack.decompress(x) for x in packed[a:b]], width)), percent))
         root, shell, near = (np.concatenate(x) for x in zip(*made))
         return pa.RecordBatch.from_arrays([pa.array(region), pa.array(part), pa.array(ids), pa.array(root), pa.array(shell.astype(np.int32)), pa.array(near)], schema=schema)
 
+    unpack = ZstdDecompressor()
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -160,10 +168,17 @@ def _compare_batches(batches, width: int, percent: int):
         yield compared(held)
 
 
+def _pack_batches(batches):
+    pack = ZstdCompressor()
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(pack.compress, _texts(batch)), pa.binary())], ["doc_id", "packed"])
+
+
 def _compare(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare all documents of each (region, part) with one another."""
     texts, _ = split_by_keys(docs, "doc_id", members)
-    rows = members.join(texts, "doc_id").select("region", "part", "doc_id", "text")
+    packed = texts.mapInArrow(_pack_batches, "doc_id long, packed binary")
+    rows = members.join(packed, "doc_id").select("region", "part", "doc_id", "packed")
     sorted_rows = rows.repartition("region", "part").sortWithinPartitions("region", "part", "doc_id")
     return stored(sorted_rows.mapInArrow(partial(_compare_batches, width=width, percent=percent), _COMPARED_SCHEMA), "jaccard_join")
 
@@ -179,8 +194,14 @@ def _regions(docs: DataFrame, survey: DataFrame, width: int, percent: int) -> Da
     pivots = stored(pivots, "jaccard_join")
     likely, _ = split_by_keys(rare, "shingle", pivots)
     near = likely.join(pivots, "shingle").select("region", "doc_id").distinct()
-    firsts = survey.where("n_shingles > 0").groupBy("n_shingles", "high", "low").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    return near.join(firsts, "doc_id").select("region", "doc_id")
+    firsts = survey.where("n_shingles > 0").groupBy("n_shingles", "high", "low").agg(F.min("doc_id").alias("doc_id"))
+    # Sizes of linked sets differ by one step at most; a document alone with its size in a region has no link there.
+    size = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int") if percent < 100 else F.col("n_shingles")
+    sized = stored(near.join(firsts, "doc_id").select("region", "doc_id", size.alias("size")), "jaccard_join")
+    counts = sized.groupBy("region", "size").count()
+    around = counts.select("region", F.explode(F.array(*[F.col("size") + k for k in (-1, 0, 1)])).alias("size"), "count")
+    company = around.groupBy("region", "size").agg(F.sum("count").alias("count")).where("count > 1")
+    return sized.join(company, ["region", "size"], "left_semi").select("region", "doc_id")
 
 
 def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -200,15 +221,15 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 75) ->
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text")).where("doc_id is not null")
     survey = stored(docs.mapInArrow(partial(_survey_batches, width=width), _SURVEY_SCHEMA), "jaccard_join")
     regions = stored(_regions(docs, survey, width, percent), "jaccard_join")
-    parts = regions.groupBy("region").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
+    parts = regions.groupBy("region").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"), F.min("doc_id").alias("pivot"))
     sized = regions.join(parts, "region")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    pivots = parts.where("parts > 0").select("region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("region").alias("doc_id"))
-    members = sized.where("doc_id != region").select("region", part.alias("part"), "doc_id").union(pivots.select("region", "part", "doc_id"))
+    pivots = parts.select("region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("pivot").alias("doc_id"))
+    members = sized.where("doc_id != pivot").select("region", part.alias("part"), "doc_id").union(pivots.select("region", "part", "doc_id"))
     compared = _compare(docs, members, width, percent)
     edges = compared.select("doc_id", "root")
 
-    large = compared.join(parts.where("parts > 1"), "region").where("doc_id != region")
+    large = compared.join(parts.where("parts > 1"), "region").where("doc_id != pivot")
     apart = large.where("not near_pivot")
     if not apart.isEmpty():
         chunks = apart.groupBy("region").agg(F.ceil(F.count("*") / PART_SIZE).alias("chunks"))

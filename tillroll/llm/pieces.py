@@ -77,12 +77,12 @@ def worker_table(build: Callable, model) -> PieceTable:
     return build(model)
 
 
-def runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive runs of texts of about RUN_SIZE bytes each."""
+def runs(texts: list[bytes], run_size: int = RUN_SIZE) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of texts of about `run_size` bytes each."""
     first = size = 0
     for k, text in enumerate(texts):
         size += len(text)
-        if size >= RUN_SIZE:
+        if size >= run_size:
             yield first, k + 1
             first, size = k + 1, 0
     if first < len(texts):
