@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -79,17 +79,24 @@ def _bit(column: str):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS))
 
 
-def _filter_batches(batches, bits, likely: bool):
+def _filter_batches(batches, bits, likely: bool, then: Callable):
     marked = bits.value
     for batch in batches:
         bit = batch.column("_bit").to_numpy(zero_copy_only=False)
-        yield batch.drop_columns("_bit").filter(pa.array((marked[bit >> 3] >> (bit & 7) & 1).astype(bool) == likely))
+        yield then(batch.drop_columns("_bit").filter(pa.array((marked[bit >> 3] >> (bit & 7) & 1).astype(bool) == likely)))
 
 
-def split_by_keys(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _as_is(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch
+
+
+def split_by_keys(
+    df: DataFrame, column: str, keys: DataFrame, then: Callable = _as_is, schema: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows of `df` whose `column` may be among the `keys`, and the rows whose `column` is surely not.
 
     A join with the keys needs the first only, which spares a shuffle most rows. `column` must not be null.
+    `then` turns batches of both into rows of `schema` in the same Python worker.
     """
     bits = keys.select(_bit(column).alias("_bit"))
     pages = bits.groupBy(F.shiftright("_bit", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("_bit").bitwiseAND(F.lit(32767))).alias("bits"))
@@ -98,7 +105,7 @@ def split_by_keys(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFram
         allowed[page.page * 4096 : (page.page + 1) * 4096] = np.frombuffer(page.bits, np.uint8)
     sent = df.sparkSession.sparkContext.broadcast(allowed)
     marked = df.withColumn("_bit", _bit(column))
-    return tuple(marked.mapInArrow(partial(_filter_batches, bits=sent, likely=x), df.schema) for x in (True, False))
+    return tuple(marked.mapInArrow(partial(_filter_batches, bits=sent, likely=x, then=then), schema or df.schema) for x in (True, False))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,16 +175,15 @@ def _compare_batches(batches, width: int, percent: int):
         yield compared(held)
 
 
-def _pack_batches(batches):
-    pack = ZstdCompressor()
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(pack.compress, _texts(batch)), pa.binary())], ["doc_id", "packed"])
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    pack = ZstdCompressor().compress
+    texts = pa.array([pack(x.as_buffer()) for x in batch.column("text").cast(pa.binary())], pa.binary())
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "packed"])
 
 
 def _compare(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare all documents of each (region, part) with one another."""
-    texts, _ = split_by_keys(docs, "doc_id", members)
-    packed = texts.mapInArrow(_pack_batches, "doc_id long, packed binary")
+    packed, _ = split_by_keys(docs, "doc_id", members, _packed, "doc_id long, packed binary")
     rows = members.join(packed, "doc_id").select("region", "part", "doc_id", "packed")
     sorted_rows = rows.repartition("region", "part").sortWithinPartitions("region", "part", "doc_id")
     return stored(sorted_rows.mapInArrow(partial(_compare_batches, width=width, percent=percent), _COMPARED_SCHEMA), "jaccard_join")
