@@ -30,7 +30,7 @@ def planted(spark):
 
 def test_held_out_item_beats_the_other_group(spark, planted):
     interactions, held_out = planted
-    trained = rc.train(interactions, params=rc.AlsParams(user_blocks=2, item_blocks=2))
+    trained = rc.train(interactions, params=rc.AlsParams(ratings_per_block=1000))
     users = {r.client: np.array(r.features) for r in trained.client_factors.collect()}
     items = {r.item_id: np.array(r.features) for r in trained.item_factors.collect()}
     assert set(users) == set(held_out)
@@ -42,7 +42,7 @@ def test_held_out_item_beats_the_other_group(spark, planted):
 
 def test_training_repeats_with_fixed_seed_and_blocks(spark, planted):
     interactions, _ = planted
-    params = rc.AlsParams(max_iter=5, user_blocks=3, item_blocks=2)
+    params = rc.AlsParams(max_iter=5, ratings_per_block=1000)
     first = sorted((r.item_id, tuple(r.features)) for r in rc.train(interactions, params=params).item_factors.collect())
     second = sorted((r.item_id, tuple(r.features)) for r in rc.train(interactions, params=params).item_factors.collect())
     assert first == second
@@ -52,7 +52,7 @@ def test_colliding_clients_stay_distinct_users(spark):
     # 1 and 4294967296 fold to the same 32-bit hash.
     rows = [(1, 100, 2), (4294967296, 101, 2), (7, 100, 1), (7, 101, 1)]
     interactions = spark.createDataFrame(rows, "client bigint, item_id int, n_tickets bigint")
-    trained = rc.train(interactions, params=rc.AlsParams(max_iter=3, user_blocks=2, item_blocks=2))
+    trained = rc.train(interactions, params=rc.AlsParams(max_iter=3, ratings_per_block=1000))
     assert sorted(r.client for r in trained.client_factors.collect()) == [1, 7, 4294967296]
 
 

@@ -18,8 +18,8 @@ NAME_DELETED_CHARS = "[]()"
 NAME_COMMA = ","
 NAME_COMMA_REPLACEMENT = "."
 
-_ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DIGITS_PATTERN = r"^[0-9]+$"
+_ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:

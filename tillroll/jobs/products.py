@@ -97,7 +97,7 @@ ITEM_STATS_SQL = product_tables_sql(
 
 def total_income(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
     """One row: total income of the window (null without lines)."""
-    return sa.total_income(window_tables(spark, tables_dir, end_date, days).sales)
+    return sa.total_income(window_tables(spark, tables_dir, end_date, days).income)
 
 
 TOTAL_INCOME_SQL = product_tables_sql("SELECT CAST(SUM(income) AS DECIMAL(38,2)) AS total_income FROM item_stats")
@@ -114,7 +114,7 @@ INCOME_SHARE_SQL = product_tables_sql("SELECT item_id, product, income, share FR
 def window_summary(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
     """Headline counts of the window."""
     t = window_tables(spark, tables_dir, end_date, days)
-    return sa.window_summary(t.lines, t.merged, t.interactions)
+    return sa.window_summary(t.lines, t.merged)
 
 
 WINDOW_SUMMARY_SQL = product_tables_sql(

@@ -119,15 +119,18 @@ def id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tables(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Save the window's interactions and dictionary as text, then read the interactions back."""
+    """Save the window's interactions and dictionary as text, then read both back.
+
+    Only interactions whose item is in the stored dictionary come back, which are all of them.
+    """
     window = Window.of(end_date, days)
     tables = window_tables(spark, tables_dir, end_date, days)
     folder = output_folder(spark, "write_tables", f"{_source_key(tables_dir)}/{window.label}")
     tx.write_lines(tx.interaction_lines(tables.interactions), f"{folder}/interactions")
     tx.write_lines(tx.dictionary_lines(tables.product_ids), f"{folder}/items")
     back = tx.read_interactions(tx.read_lines(spark, f"{folder}/interactions"))
-    tx.read_item_dictionary(tx.read_lines(spark, f"{folder}/items"))
-    return back
+    items = tx.read_item_dictionary(tx.read_lines(spark, f"{folder}/items"))
+    return back.join(items, "item_id", "left_semi").select(back.columns)
 
 
 # Reference SQL (DuckDB).  The typed-literal rule in RE2 syntax, with \1\2 as the replacement.

@@ -48,8 +48,7 @@ class AlsParams:
     alpha: float = 40.0
     max_iter: int = 20
     seed: int = 42
-    user_blocks: int = 8
-    item_blocks: int = 8
+    ratings_per_block: int = 1_000_000
     checkpoint_interval: int = 5
 
 
@@ -189,7 +188,9 @@ def top_recommendations_all(client_factors: DataFrame, item_factors: DataFrame,
     return top_items_per_client(client_factors.select("client", "features", F.lit(n).alias("n")), item_factors)
 
 
-def als_estimator(params: AlsParams = AlsParams()) -> ALS:
+def als_estimator(params: AlsParams = AlsParams(), n_ratings: int = 0) -> ALS:
+    """The estimator, with blocks that grow with the ratings and are the same for the same data."""
+    blocks = 4 + n_ratings // params.ratings_per_block
     return ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -197,8 +198,8 @@ def als_estimator(params: AlsParams = AlsParams()) -> ALS:
         alpha=params.alpha,
         implicitPrefs=True,
         seed=params.seed,
-        numUserBlocks=params.user_blocks,
-        numItemBlocks=params.item_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         checkpointInterval=params.checkpoint_interval,
         userCol="client_index",
         itemCol="item_id",
@@ -230,7 +231,7 @@ def train(interactions: DataFrame, clients: DataFrame | None = None, params: Als
         "client_index", "item_id", F.col("n_tickets").cast("float").alias("n_tickets")
     ).persist()
     try:
-        model = als_estimator(params).fit(data)
+        model = als_estimator(params, data.count()).fit(data)
     finally:
         data.unpersist()
     user = model.userFactors.select(F.col("id").alias("client_index"), "features")

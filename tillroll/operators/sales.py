@@ -45,6 +45,19 @@ def encode_products(merged: DataFrame, catalog_df: DataFrame) -> DataFrame:
     )
 
 
+def client_products(merged: DataFrame) -> DataFrame:
+    """Per client and product name, the number of tickets holding it; ids join these fewer rows afterwards."""
+    return merged.groupBy("client", "product").agg(F.count(F.lit(1)).alias("n_tickets"))
+
+
+def product_income(parts: DataFrame) -> DataFrame:
+    """Units and income per product from amounts and line counts per (product, units)."""
+    return parts.groupBy("product").agg(
+        F.sum(F.col("units").cast("bigint") * F.col("lines")).alias("units"),
+        F.sum("amount").cast("decimal(38,2)").alias("income"),
+    )
+
+
 def interactions(coded: DataFrame) -> DataFrame:
     """Per client and product, the number of tickets holding it (units play no part)."""
     return coded.groupBy("client", "item_id").agg(F.count(F.lit(1)).alias("n_tickets"))
@@ -106,7 +119,7 @@ def income_share(stats: DataFrame) -> DataFrame:
     return with_income_share(stats).select("item_id", "product", "income", "share")
 
 
-def window_summary(lines: DataFrame, merged: DataFrame, interactions_df: DataFrame) -> DataFrame:
+def window_summary(lines: DataFrame, merged: DataFrame) -> DataFrame:
     """Headline counts of a window: lines, tickets, clients, products, interactions, income."""
     line_counts = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -115,7 +128,7 @@ def window_summary(lines: DataFrame, merged: DataFrame, interactions_df: DataFra
     tickets = merged.select("client", "ticket_id").distinct().agg(F.count(F.lit(1)).alias("n_tickets"))
     clients = merged.select("client").distinct().agg(F.count(F.lit(1)).alias("n_clients"))
     products = merged.select("product").distinct().agg(F.count(F.lit(1)).alias("n_products"))
-    pairs = interactions_df.agg(F.count(F.lit(1)).alias("n_interactions"))
+    pairs = merged.where(F.col("product").isNotNull()).select("client", "product").distinct().agg(F.count(F.lit(1)).alias("n_interactions"))
     return line_counts.select(
         F.col("n_lines").cast("bigint").alias("n_lines"),
         tickets.scalar().cast("bigint").alias("n_tickets"),

@@ -41,7 +41,8 @@ class Window:
 
     @property
     def start(self) -> dt.date:
-        return self.end - dt.timedelta(days=self.days - 1)
+        """First day; a window that reaches back beyond the calendar starts on its first day."""
+        return dt.date.fromordinal(max(1, self.end.toordinal() - self.days + 1))
 
     @property
     def after_end(self) -> dt.date:

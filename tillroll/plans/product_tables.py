@@ -17,7 +17,7 @@ from tillroll.operators import catalog as cat
 from tillroll.operators import clients as cl
 from tillroll.operators import rankings as rk
 from tillroll.operators import sales as sa
-from tillroll.session import shared_dir
+from tillroll.sources.tables import stored
 
 
 class ProductTables:
@@ -36,28 +36,28 @@ class ProductTables:
         return tables
 
     @cached_property
-    def line_groups(self) -> DataFrame:
-        """Lines summed per (client, ticket, product, units): the one shuffle of the lines.
+    def parts(self) -> DataFrame:
+        """Amounts and line counts per (product, units), stored: prices, ids, units and income come from it.
 
-        Mean prices, product ids and merged ticket products all roll up from
-        it.  It is checkpointed to the shared folder when first used, so the
-        baskets are scanned once per window however many tables follow, and a
-        lost executor re-reads the checkpoint instead of the baskets.
+        Lines are summed before the shuffle, so it takes one row per product and units value from each task.
         """
-        shared_dir(self.lines.sparkSession)
-        return sa.line_groups(self.lines).checkpoint(eager=True)
-
-    @cached_property
-    def parts(self) -> DataFrame:
-        return cat.parts_from_groups(self.line_groups)
+        groups = self.__dict__.get("line_groups")
+        return stored(cat.price_parts(self.lines) if groups is None else cat.parts_from_groups(groups), "product_parts")
 
     @cached_property
     def merged(self) -> DataFrame:
-        return sa.merge_groups(self.line_groups)
+        groups = self.__dict__.get("line_groups")
+        return sa.ticket_products(self.lines) if groups is None else sa.merge_groups(groups)
 
     @cached_property
     def product_ids(self) -> DataFrame:
-        return cat.product_ids(self.parts, self.first_id)
+        """Stored, so that joins are planned by its true size."""
+        return stored(cat.product_ids(self.parts, self.first_id), "product_ids")
+
+    @cached_property
+    def income(self) -> DataFrame:
+        """Units and income per product, without a look at tickets."""
+        return sa.product_income(self.parts)
 
     @cached_property
     def average_price(self) -> DataFrame:
@@ -73,11 +73,11 @@ class ProductTables:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return sa.interactions(self.coded)
+        return sa.client_products(self.merged).join(self.product_ids, "product").select("client", "item_id", "n_tickets")
 
     @cached_property
     def units_income(self) -> DataFrame:
-        return self.product_ids.join(self.sales, "product").select("item_id", "units", "income")
+        return self.product_ids.join(self.income, "product").select("item_id", "units", "income")
 
     @cached_property
     def times_purchased(self) -> DataFrame:
@@ -89,12 +89,12 @@ class ProductTables:
 
     @cached_property
     def catalog_with_sales(self) -> DataFrame:
-        return sa.catalog_with_sales(self.catalog, self.sales)
+        return sa.catalog_with_sales(self.catalog, self.income)
 
     @cached_property
     def item_stats(self) -> DataFrame:
-        """The product table, checkpointed: one row per product, read by every ranking and share."""
-        return sa.item_stats(self.catalog, self.sales).checkpoint(eager=True)
+        """The product table, stored: one row per product, read by every ranking and share."""
+        return stored(sa.item_stats(self.catalog, self.sales), "item_stats")
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -112,29 +112,24 @@ def write_product_tables(tables: ProductTables, folder: str) -> ProductTables:
     Every table is overwritten, so a rerun of the same window replaces the
     previous outputs.  Returns tables re-derived from the stored lines and the
     stored catalog, so later steps read files rather than recompute the baskets.
+    An empty window gives empty tables.
     """
     spark = tables.lines.sparkSession
     out = folder.rstrip("/")
+
+    def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        # Rows of a day are brought together first, else every task writes a small file for every day.
+        rows = df if by is None else df.hint("rebalance", F.col(by))
+        rows.write.mode("overwrite").parquet(f"{out}/{name}", partitionBy=by)
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}").select(df.columns)
+
     if tables.tickets is not None:
-        tables.clients.write.mode("overwrite").parquet(f"{out}/clients")
-    tables.lines.write.mode("overwrite").partitionBy("day").parquet(f"{out}/lines")
-    stored_lines = spark.read.parquet(f"{out}/lines").select(*[c for c in tables.lines.columns])
-    stored = ProductTables(stored_lines, None, tables.first_id)
-    stored.catalog.write.mode("overwrite").parquet(f"{out}/catalog")
-    stored_catalog = spark.read.parquet(f"{out}/catalog")
-    stored.__dict__["product_ids"] = stored_catalog.select("product", "item_id")
-    stored.__dict__["catalog"] = stored_catalog
-    stored.merged.write.mode("overwrite").parquet(f"{out}/ticket_products")
-    stored.__dict__["merged"] = spark.read.parquet(f"{out}/ticket_products")
-    stored.coded.write.mode("overwrite").parquet(f"{out}/coded_purchases")
-    stored.interactions.write.mode("overwrite").parquet(f"{out}/interactions")
-    stored.item_stats.write.mode("overwrite").parquet(f"{out}/item_stats")
-    stored.__dict__["interactions"] = spark.read.parquet(f"{out}/interactions")
-    stored.__dict__["item_stats"] = spark.read.parquet(f"{out}/item_stats").select(
-        "item_id", "product", "avg_price", "units", "income", "times_purchased"
-    )
-    return stored
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
+        written(tables.clients, "clients")
+    kept = ProductTables(written(tables.lines, "lines", "day"), None, tables.first_id)
+    catalog = written(kept.catalog, "catalog")
+    kept.__dict__.update(catalog=catalog, product_ids=catalog.select("product", "item_id"))
+    kept.__dict__["merged"] = written(kept.merged, "ticket_products")
+    written(kept.coded, "coded_purchases")
+    kept.__dict__["interactions"] = written(kept.interactions, "interactions")
+    kept.__dict__["item_stats"] = written(kept.item_stats, "item_stats")
+    return kept

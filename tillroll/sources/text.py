@@ -19,10 +19,10 @@ from tillroll.functions.columns import client_hash
 from tillroll.schemas import ITEMS_DDL
 
 # Three signed integers separated by single spaces.
-_INTERACTION_LINE = r"^-?[0-9]+ -?[0-9]+ -?[0-9]+$"
+_INTERACTION_LINE = r"^-?[0-9]+ -?[0-9]+ -?[0-9]+\z"
 # The id part, the first run of five spaces, and the rest of the line.
 _DICTIONARY_LINE = r"(?s)^(.*?) {5}(.*)$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # White space as Java's String.trim sees it: every code point up to U+0020.
 _EDGE_WHITE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
