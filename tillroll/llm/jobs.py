@@ -19,11 +19,10 @@ from tillroll.llm.jaccard_join import jaccard_classes, split_by_keys
 from tillroll.llm.ordinal_quality import fit_quality, grade_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
-from tillroll.llm.storage import stored
 from tillroll.llm.url_filter import UrlRule, judge_urls
 from tillroll.llm.vector_join import vector_classes
 from tillroll.llm.wrappers import extract_pages
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, stored
 
 #: Hosts and paths judged by hand; the longest that fits a url decides.
 URL_RULES = (

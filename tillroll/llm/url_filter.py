@@ -117,12 +117,13 @@ class UrlModel(NamedTuple):
 def fit_urls(urls: DataFrame) -> UrlModel:
     """Learn words and their weights from all hosts of `urls` (host, path); each host counts a word once.
 
+    What stands on one host alone is taken for a name, not a word.
     Hosts whose names hold a listed word teach what unwanted hosts look like, all others what wanted ones do.
     """
     hosts = urls.select("host").where("host != ''").distinct()
     paths = urls.where("host != ''").select("host", F.explode(F.split(F.lower("path"), r"[^\p{L}]+")).alias("word")).where("word != ''").distinct()
     parts = hosts.select("host", F.explode(F.split("host", r"[^\p{L}]+")).alias("word")).where("word != ''").union(paths)
-    common = parts.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().orderBy(F.desc("count"), "word").limit(LEXICON_SIZE)
+    common = parts.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(LEXICON_SIZE)
     lexicon = {x["word"]: x["count"] for x in common.collect()}
     for word in UNWANTED_WORDS:
         lexicon[word] = lexicon.get(word, 0) + LISTED_WEIGHT
