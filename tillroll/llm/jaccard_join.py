@@ -26,7 +26,7 @@ PART_SIZE = 256
 #: Bytes of text hashed at a time, which takes about 50 times as much memory.
 _HASHED_SIZE = 1 << 20
 
-_SURVEY_SCHEMA = "doc_id long, n_shingles long, high long, low long, count_group int, n_found long"
+_SURVEY_SCHEMA = "doc_id long, n_shingles long, high long, low long, sketch binary, count_group int, n_found long"
 _COMPARED_SCHEMA = "region long, part long, doc_id long, root long, shell int, near_pivot boolean"
 
 
@@ -43,21 +43,34 @@ def _groups(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - 16)).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle or more, set where an odd number of shingles fall.
+
+    Two sets differ in at least as many shingles as their sketches do in bits. A longer sketch is
+    shortened to 64-bit words by XOR of its pieces.
+    """
+    bits = max(64, 1 << (max(len(shingles), 1) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _survey_batches(batches, width: int):
     """A row for each document, then the task's number of shingles in each group."""
     counts = np.zeros(COUNT_GROUPS, np.int64)
-    schema = pa.schema([(x, pa.int32() if x == "count_group" else pa.int64()) for x in ("doc_id", "n_shingles", "high", "low", "count_group", "n_found")])
+    types = {"count_group": pa.int32(), "sketch": pa.binary()}
+    schema = pa.schema([(x, types.get(x, pa.int64())) for x in ("doc_id", "n_shingles", "high", "low", "sketch", "count_group", "n_found")])
     for batch in batches:
-        rows = []
+        rows, sketches = [], []
         for found in _shingle_sets(_texts(batch), width):
+            sketches.append(_sketch(found))
             counts += np.bincount(_groups(found), minlength=COUNT_GROUPS) if len(found) > COUNT_GROUPS else 0
             if len(found) <= COUNT_GROUPS:
                 np.add.at(counts, _groups(found), 1)
             rows.append((len(found), found.sum(dtype=np.uint64).astype(np.int64), np.bitwise_xor.reduce(found * (found | np.uint64(1)), initial=np.uint64(0)).astype(np.int64)))
         columns = [pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * 3
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], schema=schema)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, pa.array(sketches, pa.binary()), pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], schema=schema)
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64())] * 4 + [pa.array(used.astype(np.int32)), pa.array(counts[used])], schema=schema)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64())] * 4 + [pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32)), pa.array(counts[used])], schema=schema)
 
 
 def _rare_batches(batches, counts, width: int, percent: int):
@@ -148,31 +161,100 @@ def _compare_part(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return root, shell, root == root[0]
 
 
+def _whole_parts(batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by region and part, with the places where parts begin; a part that ends with a batch waits for the next."""
+
+    def starts(table: pa.Table) -> np.ndarray:
+        region, part = table.column("region").to_numpy(), table.column("part").to_numpy()
+        return np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (part[1:] != part[:-1])]))
+
+    held: pa.Table | None = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            *whole, last = starts(held)
+            if whole:
+                yield held.slice(0, last), np.array([*whole, last])
+                held = held.slice(last)
+    if held is not None:
+        yield held, np.array([*starts(held), held.num_rows])
+
+
 def _compare_batches(batches, width: int, percent: int):
-    """Rows come sorted by region and part; a part that ends with a batch waits for the next."""
     schema = pa.schema([("region", pa.int64()), ("part", pa.int64()), ("doc_id", pa.int64()), ("root", pa.int64()), ("shell", pa.int32()), ("near_pivot", pa.bool_())])
-
-    def compared(table: pa.Table) -> pa.RecordBatch:
+    unpack = ZstdDecompressor()
+    for table, bounds in _whole_parts(batches):
         region, part, ids = (table.column(x).to_numpy() for x in ("region", "part", "doc_id"))
-        starts = np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (part[1:] != part[:-1])]))
         packed, made = table.column("packed").to_pylist(), []
-        for a, b in zip(starts, [*starts[1:], len(ids)]):
+        for a, b in zip(bounds[:-1], bounds[1:]):
             made.append(_compare_part(ids[a:b], list(_shingle_sets([unpack.decompress(x) for x in packed[a:b]], width)), percent))
         root, shell, near = (np.concatenate(x) for x in zip(*made))
-        return pa.RecordBatch.from_arrays([pa.array(region), pa.array(part), pa.array(ids), pa.array(root), pa.array(shell.astype(np.int32)), pa.array(near)], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array(region), pa.array(part), pa.array(ids), pa.array(root), pa.array(shell.astype(np.int32)), pa.array(near)], schema=schema)
 
-    unpack = ZstdDecompressor()
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        region, part = held.column("region").to_numpy(), held.column("part").to_numpy()
-        last = int(np.flatnonzero((region != region[-1]) | (part != part[-1]))[-1]) + 1 if len(region) and ((region != region[-1]) | (part != part[-1])).any() else 0
-        if last:
-            yield compared(held.slice(0, last))
-            held = held.slice(last)
-    if held is not None and held.num_rows:
-        yield compared(held)
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Whether each of a bounded number of sets may overlap in `percent` with another, judged by sizes and sketches.
+
+    False is certain. Sets of sizes a and b are linked only if they differ in at most
+    (a + b) * (100 - percent) / (100 + percent) shingles.
+    """
+    words = np.array([len(x) // 8 for x in sketches])
+    found = np.zeros(len(sketches), bool)
+    for count in np.unique(words):
+        own = words == count
+        near = np.flatnonzero((words >= count) & (sizes * percent <= 100 * sizes[own].max()))
+        if len(near) < 2:
+            continue
+        table = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, count)) for i in near])
+        for row in np.flatnonzero(own[near]):
+            apart = np.bitwise_count(table ^ table[row]).sum(1, dtype=np.int64)
+            linked = apart * (100 + percent) <= (sizes[near] + sizes[near[row]]) * (100 - percent)
+            linked[row] = False
+            found[near[linked]] = True
+            found[near[row]] |= linked.any()
+    return found
+
+
+def _may_link_batches(batches, percent: int):
+    for table, bounds in _whole_parts(batches):
+        sizes, sketches = table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist()
+        found = np.concatenate([may_link(sizes[a:b], sketches[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:])])
+        columns = [table.column(x).combine_chunks() for x in ("region", "doc_id")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], ["region", "doc_id", "may_link"])
+
+
+def _with_company(regions: DataFrame, survey: DataFrame, percent: int) -> DataFrame:
+    """The rows of `regions` whose document may be linked to another of its region.
+
+    Sketches are a small part of the texts, so this spares most texts their way to the regions. A document
+    without company in its part of a large region is held against all other parts too.
+    """
+    sketches = survey.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch")
+
+    def judged(members: DataFrame) -> DataFrame:
+        rows = members.join(sketches, "doc_id").select("region", "part", "doc_id", "n_shingles", "sketch")
+        placed = rows.repartition("region", "part").sortWithinPartitions("region", "part")
+        return stored(placed.mapInArrow(partial(_may_link_batches, percent=percent), "region long, doc_id long, may_link boolean"), "jaccard_join")
+
+    parts = regions.groupBy("region").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
+    members = regions.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    first = judged(members)
+    found = first.where("may_link").select("region", "doc_id")
+    alone = first.where("not may_link").join(parts.where("parts > 1"), "region")
+    if alone.isEmpty():
+        return found
+    chunks = alone.groupBy("region").agg(F.ceil(F.count("*") / PART_SIZE).alias("chunks"))
+    place = (F.col("chunk") * (1 << 31) + F.col("part")).alias("part")
+    hosts = members.join(chunks, "region").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    guests = (
+        alone.join(chunks, "region")
+        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("chunks")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(F.col("part") != F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    )
+    again = judged(hosts.select("region", place, "doc_id").union(guests.select("region", place, "doc_id")))
+    return found.union(again.where("may_link").select("region", "doc_id")).distinct()
 
 
 def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -207,7 +289,7 @@ def _regions(docs: DataFrame, survey: DataFrame, width: int, percent: int) -> Da
     counts = sized.groupBy("region", "size").count()
     around = counts.select("region", F.explode(F.array(*[F.col("size") + k for k in (-1, 0, 1)])).alias("size"), "count")
     company = around.groupBy("region", "size").agg(F.sum("count").alias("count")).where("count > 1")
-    return sized.join(company, ["region", "size"], "left_semi").select("region", "doc_id")
+    return _with_company(stored(sized.join(company, ["region", "size"], "left_semi").select("region", "doc_id"), "jaccard_join"), survey, percent)
 
 
 def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -220,6 +302,7 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 75) ->
     Jaccard distance is a metric, but texts that share no shingle all lie at distance 1, so pivots are taken
     where texts meet: for each of a document's rarest shingles, the smallest document that has it too. Two
     linked documents share such a shingle and so fall into the region of one pivot, where all are compared.
+    Documents whose sketches rule out every link in a region leave it before texts are sent there.
     Regions beyond PART_SIZE are cut into parts, each with the pivot. Documents that reach the pivot there
     are in its class. Each of the others is compared with the rest of the region too, in the distance shells
     around the pivot in which the triangle inequality allows a link.
