@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import parse_client_text, rounded_ratio, strict_day
+from tillroll.sources.tables import stored
 
 REASONS = ("bad_end_date", "bad_days", "bad_client")
 
@@ -48,31 +49,28 @@ def request_windows(requests: DataFrame) -> DataFrame:
 
 
 def client_days(tickets: DataFrame) -> DataFrame:
-    """Distinct ``(client, day)`` with a ticket; a shared card shrinks to one row per day."""
-    return tickets.select("client", "day").where(F.col("client").isNotNull() & F.col("day").isNotNull()).distinct()
+    """``(client, days)``: the distinct days on which each client has a ticket, at most those of the calendar."""
+    known = tickets.where(F.col("client").isNotNull() & F.col("day").isNotNull())
+    return known.groupBy("client").agg(F.collect_set("day").alias("days"))
 
 
 def client_exists(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per request, whether its client has a ticket dated inside the request's own window.
 
-    Tickets are first reduced to distinct ``(client, day)``, so the join sees
-    each client at most once per day whatever its number of tickets; AQE
-    splits a client that many requests name.
+    Each client is one row with its days, and each distinct (client, window) is
+    looked up once, so a card that many tickets and requests share multiplies
+    no rows.  The answers are joined back to the requests.
     """
     windows = request_windows(requests).where(F.col("client").isNotNull())
-    days = client_days(tickets)
+    asked = windows.select("client", "start", "end").distinct()
     hits = (
-        windows.alias("r")
-        .join(
-            days.alias("d"),
-            (F.col("r.client") == F.col("d.client")) & F.col("d.day").between(F.col("r.start"), F.col("r.end")),
-        )
-        .select("r.request_id")
-        .distinct()
-        .select("request_id", F.lit(True).alias("_hit"))
+        asked.join(client_days(tickets), "client")
+        .where(F.exists("days", lambda day: day.between(F.col("start"), F.col("end"))))
+        .select("client", "start", "end")
     )
+    found = windows.join(hits, ["client", "start", "end"]).select("request_id").distinct().withColumn("_hit", F.lit(True))
     return requests.select("request_id", parse_client_text("client").alias("client")).join(
-        hits, "request_id", "left"
+        found, "request_id", "left"
     ).select("request_id", "client", F.coalesce("_hit", F.lit(False)).alias("exists"))
 
 
@@ -81,14 +79,16 @@ def windowed_product_income(lines: DataFrame, windows: DataFrame) -> DataFrame:
 
     The income of ``[start, end]`` is the running total at ``end`` minus the
     one at ``start - 1``, so only those endpoint days matter.  Lines are summed
-    per (product, day); each sale day is assigned to the first endpoint on or
-    after it (a table with one row per distinct sale day, broadcast); the sums
-    are rolled up per (product, endpoint) and accumulated over the numbered
+    per (product, day) and stored, as several steps read them; each sale day is
+    assigned to the first endpoint on or after it; the sums are rolled up per (product, endpoint) and accumulated over the numbered
     endpoints.  Work grows with products × distinct endpoints - never with
     lines × windows - and each product's running total is one small sorted
     partition.
     """
-    daily = lines.groupBy("product", "day").agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("n"))
+    daily = stored(
+        lines.groupBy("product", "day").agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("n")),
+        "product_day_income",
+    )
     ends = windows.select("start", "end", F.col("end").alias("point"), F.lit(1).alias("sign"))
     befores = windows.select("start", "end", F.date_sub("start", 1).alias("point"), F.lit(-1).alias("sign"))
     points = ends.unionByName(befores)
@@ -99,12 +99,12 @@ def windowed_product_income(lines: DataFrame, windows: DataFrame) -> DataFrame:
     # One row per distinct sale day: the first endpoint on or after it.
     sale_days = daily.select("day").distinct()
     buckets = (
-        sale_days.join(F.broadcast(marks), F.col("day") <= F.col("point"))
+        sale_days.join(marks, F.col("day") <= F.col("point"))
         .groupBy("day")
         .agg(F.min("idx").alias("idx"))
     )
     per_mark = (
-        daily.join(F.broadcast(buckets), "day")
+        daily.join(buckets, "day")
         .groupBy("product", "idx")
         .agg(F.sum("income").alias("income"), F.sum("n").alias("n"))
     )
@@ -118,9 +118,9 @@ def windowed_product_income(lines: DataFrame, windows: DataFrame) -> DataFrame:
         F.sum(F.coalesce("income", F.lit(0))).over(running).alias("cum_income"),
         F.sum(F.coalesce("n", F.lit(0))).over(running).alias("cum_n"),
     )
-    lookups = points.join(F.broadcast(marks), "point").select("start", "end", "idx", "sign")
+    lookups = points.join(marks, "point").select("start", "end", "idx", "sign")
     return (
-        totals.join(F.broadcast(lookups), "idx")
+        totals.join(lookups, "idx")
         .groupBy("start", "end", "product")
         .agg(
             F.sum(F.col("cum_income") * F.col("sign")).cast("decimal(38,2)").alias("income"),
