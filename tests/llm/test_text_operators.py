@@ -137,6 +137,20 @@ def test_text_classes_equal_all_pairs(spark, monkeypatch, part_size):
     assert found == {k: (len(x), root[k]) for k, x in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [40, 75, 100])
+def test_sketches_rule_out_no_linked_sets(percent):
+    base = RANDOM.integers(0, 1 << 63, 3000, np.uint64)
+    sets = [np.unique(base[a : a + n]) for n in (1, 2, 63, 64, 65, 128, 129, 700, 1024, 1025) for a in (0, n // 10, n // 4, 1500)]
+    sizes = np.array([len(x) for x in sets])
+    sketches = [jaccard_join._sketch(x) for x in sets]
+    for a, b in combinations(range(len(sets)), 2):
+        shared = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
+            assert jaccard_join.may_link(sizes[[a, b]], [sketches[a], sketches[b]], percent).all()
+    far = [2, 7, 31]
+    assert not jaccard_join.may_link(sizes[far], [sketches[k] for k in far], 75).any()
+
+
 @pytest.mark.parametrize("tile_size", [10, 2048])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, tile_size):
     monkeypatch.setattr(vector_join, "TILE_SIZE", tile_size)
