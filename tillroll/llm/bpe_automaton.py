@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import PieceTable, runs, worker_table
+from tillroll.llm.pieces import PieceTable, text_runs, worker_table
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>"
 #: How byte-level vocabularies cut a text into words before merging.
@@ -144,11 +144,9 @@ def _ids_batch(doc_ids: pa.Array, found: list[np.ndarray], _) -> pa.RecordBatch:
 
 def _encode_batches(batches, model, then: Callable):
     table = worker_table(AutomatonTable, model.value)
-    for batch in batches:
-        texts = [x or b"" for x in batch.column("text").cast(pa.binary()).to_pylist()]
-        for a, b in runs(texts):
-            found = table.ids([table.split(x.decode("utf-8", "replace")) for x in texts[a:b]])
-            yield then(batch.column("doc_id")[a:b], found, table.automaton)
+    for batch, texts in text_runs(batches):
+        found = table.ids([table.split(x.decode("utf-8", "replace")) for x in texts])
+        yield then(batch.column("doc_id"), found, table.automaton)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, then: Callable | None = None, schema: str = ENCODED_SCHEMA) -> DataFrame:

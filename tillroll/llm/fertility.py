@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.pieces import PieceTable, runs, worker_table
+from tillroll.llm.pieces import PieceTable, text_runs, worker_table
 
 #: What is measured of each text, in this order; the last three describe its tokens.
 MEASURES = {
@@ -85,14 +85,9 @@ def _measure(text: bytes, numbers: np.ndarray, tokens: np.ndarray) -> tuple:
 
 def _measure_batches(batches, model, text_column: str):
     table = worker_table(vocabulary_table, model.value)
-    for batch in batches:
-        texts = [x or b"" for x in batch.column(text_column).cast(pa.binary()).to_pylist()]
-        rows = []
-        for a, b in runs(texts):
-            split = [x.split() for x in texts[a:b]]
-            for text, (numbers, ids) in zip(texts[a:b], table.numbers_and_ids(split)):
-                rows.append(_measure(text, numbers, ids))
-        columns = list(zip(*rows)) or [()] * len(MEASURES)
+    for batch, texts in text_runs(batches, text_column):
+        found = table.numbers_and_ids([x.split() for x in texts])
+        columns = zip(*[_measure(text, numbers, ids) for text, (numbers, ids) in zip(texts, found)])
         made = [pa.array(x, pa.int64() if kind == "long" else pa.float64()) for x, kind in zip(columns, MEASURES.values())]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(made, list(MEASURES))], [*batch.schema.names, "measures"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.pieces import runs
+from tillroll.llm.pieces import runs, text_runs
 from tillroll.llm.shingles import text_shingles
 from tillroll.sources.tables import stored
 
@@ -31,14 +31,10 @@ _COMPARED_SCHEMA = "region long, part long, doc_id long, root long, shell int, n
 
 
 def _shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    for a, b in runs(texts, _HASHED_SIZE):
+    for a, b in runs([len(x) for x in texts], _HASHED_SIZE):
         yield from map(np.unique, text_shingles(texts[a:b], width))
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [x or b"" for x in batch.column("text").cast(pa.binary()).to_pylist()]
-
-
 def _groups(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - 16)).astype(np.int64)
 
@@ -59,9 +55,9 @@ def _survey_batches(batches, width: int):
     counts = np.zeros(COUNT_GROUPS, np.int64)
     types = {"count_group": pa.int32(), "sketch": pa.binary()}
     schema = pa.schema([(x, types.get(x, pa.int64())) for x in ("doc_id", "n_shingles", "high", "low", "sketch", "count_group", "n_found")])
-    for batch in batches:
+    for batch, texts in text_runs(batches):
         rows, sketches = [], []
-        for found in _shingle_sets(_texts(batch), width):
+        for found in _shingle_sets(texts, width):
             sketches.append(_sketch(found))
             counts += np.bincount(_groups(found), minlength=COUNT_GROUPS) if len(found) > COUNT_GROUPS else 0
             if len(found) <= COUNT_GROUPS:
@@ -75,9 +71,9 @@ def _survey_batches(batches, width: int):
 
 def _rare_batches(batches, counts, width: int, percent: int):
     order = counts.value
-    for batch in batches:
+    for batch, texts in text_runs(batches):
         ids, made, owners = batch.column("doc_id").to_numpy(zero_copy_only=False), [], []
-        for doc_id, found in zip(ids, _shingle_sets(_texts(batch), width)):
+        for doc_id, found in zip(ids, _shingle_sets(texts, width)):
             if len(found):
                 # Two sets that overlap in `percent` share one of their first shingles in any common order.
                 needed = len(found) - -(-percent * len(found) // 100) + 1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.pieces import PieceTable, runs, worker_table
+from tillroll.llm.pieces import PieceTable, text_runs, worker_table
 
 #: Features are hashed into this many weights: half for words, half for word shapes and repetition.
 N_WEIGHTS = 1 << 18
@@ -54,9 +54,8 @@ def _features(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _feature_batches(batches, text_column: str):
     table = worker_table(feature_table, None)
-    for batch in batches:
-        texts = [x or b"" for x in batch.column(text_column).cast(pa.binary()).to_pylist()]
-        made = [_features(x) for a, b in runs(texts) for x in table.ids([t.split() for t in texts[a:b]])]
+    for batch, texts in text_runs(batches, text_column):
+        made = [_features(x) for x in table.ids([t.split() for t in texts])]
         columns = [pa.array([x[k] for x in made], pa.list_(kind)) for k, kind in enumerate((pa.int32(), pa.float32()))]
         yield pa.RecordBatch.from_arrays([batch.column("grade"), *columns], ["grade", "features", "feature_values"])
 
@@ -135,9 +134,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: i
 
 def _grade_batches(batches, model, text_column: str):
     table, fitted = worker_table(feature_table, None), model.value
-    for batch in batches:
-        texts = [x or b"" for x in batch.column(text_column).cast(pa.binary()).to_pylist()]
-        tails = [fitted.tails(*_features(x)) for a, b in runs(texts) for x in table.ids([t.split() for t in texts[a:b]])]
+    for batch, texts in text_runs(batches, text_column):
+        tails = [fitted.tails(*_features(x)) for x in table.ids([t.split() for t in texts])]
         made = [pa.array([float(x.sum()) for x in tails], pa.float64()), pa.array([x.tolist() for x in tails], pa.list_(pa.float64()))]
         yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, "expected_grade", "grade_tails"])
 

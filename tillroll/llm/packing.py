@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import PieceTable, runs, worker_table
+from tillroll.llm.pieces import PieceTable, text_runs, worker_table
 
 PACKED_SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 #: Words joined into one text for the tokenizer, which is faster than one call for each word.
@@ -122,13 +122,10 @@ class _Packer:
 def _pack(batches, model, capacity: int, end_id: int, padding: float, then: Callable):
     table = worker_table(word_end_table, model.value)
     packer = _Packer(TaskContext.get().partitionId() << 36, capacity, padding)
-    for batch in batches:
-        texts = [x or b"" for x in batch.column("text").cast(pa.binary()).to_pylist()]
-        doc_ids = batch.column("doc_id").to_pylist()
-        for a, b in runs(texts):
-            for doc_id, ids in zip(doc_ids[a:b], table.ids([x.split() for x in texts[a:b]])):
-                packer.add(doc_id, np.append(ids, np.int32(end_id)))
-            yield then(packer.batch())
+    for batch, texts in text_runs(batches):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), table.ids([x.split() for x in texts])):
+            packer.add(doc_id, np.append(ids, np.int32(end_id)))
+        yield then(packer.batch())
     packer.finish()
     yield then(packer.batch())
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct pieces a worker keeps before it starts afresh (about 200 MB); bounds memory, not results.
-KEPT_PIECES = 1_000_000
+#: Distinct pieces a worker keeps before it starts afresh (about 50 MB); bounds memory, not results.
+KEPT_PIECES = 250_000
 #: Characters of text encoded at a time; one longer text is still taken whole.
-RUN_SIZE = 4 << 20
+RUN_SIZE = 1 << 20
 
 
 class PieceTable(dict):
@@ -77,13 +79,19 @@ def worker_table(build: Callable, model) -> PieceTable:
     return build(model)
 
 
-def runs(texts: list[bytes], run_size: int = RUN_SIZE) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive runs of texts of about `run_size` bytes each."""
-    first = size = 0
-    for k, text in enumerate(texts):
-        size += len(text)
-        if size >= run_size:
-            yield first, k + 1
-            first, size = k + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def runs(sizes: Sequence[int], run_size: int) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of texts of these sizes that begin within the same `run_size` bytes."""
+    starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[:-1]
+    firsts = np.flatnonzero(np.diff(starts // run_size, prepend=-1)).tolist()
+    yield from zip(firsts, [*firsts[1:], len(starts)])
+
+
+def text_runs(batches: Iterable[pa.RecordBatch], column: str = "text", run_size: int = RUN_SIZE) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches cut into runs of about `run_size` bytes of text, each with its texts; a null is an empty text.
+
+    Only one run's texts are held as Python objects at a time.
+    """
+    for batch in batches:
+        texts = batch.column(column).cast(pa.binary())
+        for a, b in runs(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), run_size):
+            yield batch.slice(a, b - a), [x or b"" for x in texts.slice(a, b - a).to_pylist()]
