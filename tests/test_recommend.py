@@ -89,7 +89,7 @@ def test_top_n_paths_agree_with_brute_force_and_break_ties_by_id(spark):
     cf, itf, clients, items = factor_tables(spark)
     expected = brute_force_top(clients, items, 5)
     wide = rc.top_recommendations_all(cf, itf, 5)
-    blocked = rc.top_items_per_client(cf.selectExpr("client", "features", "5 AS n"), itf, max_values=4 * 7)
+    blocked = rc.top_items_per_client(cf.selectExpr("client", "features", "5 AS n"), itf, items_per_block=7)
     for result in (wide, blocked):
         got = {}
         for r in result.collect():

@@ -11,11 +11,10 @@ Scoring works on plain factor tables ``(client, features)`` and
 * one client: its vector is a scalar subquery, every item row takes a dot
   product with it, and a bounded top-n (``TakeOrderedAndProject``) picks the
   best; no join at all;
-* many clients: clients stay partitioned; each task scores a batch of clients
-  against the item factors with one matrix product and keeps only the top n
-  per client, so client × item pairs never leave the task.  Item factors are
-  broadcast when their measured size allows; larger catalogs are scored block
-  by block and the per-block winners merged.
+* many clients: blocks of clients meet blocks of items, each block one row.  A
+  task scores a pair of blocks with one matrix product and keeps the top n of
+  each client, so single client × item pairs never leave the task; the winners
+  of all item blocks are then ranked per client.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
@@ -33,10 +32,9 @@ from tillroll.operators.clients import client_index
 from tillroll.params import check_k
 from tillroll.session import shared_dir
 
-# Largest item block held by every task, in float values (64 MiB of float32).
-MAX_BROADCAST_VALUES = 16 * 1024 * 1024
-
-RECOMMENDATION_SCHEMA = "client bigint, rank int, item_id int, score float"
+# Sizes of the blocks scored at a time; their scores take 32 MiB whatever the number of clients and items.
+CLIENTS_PER_BLOCK = 1024
+ITEMS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -87,10 +85,10 @@ def _top_rows(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, counts
     """Per user row, the ``counts[i]`` best items by float32 score, ties by smaller id.
 
     ``item_ids`` are ascending, so a stable order on the score keeps ties in id order.
-    Returns (row index, rank, item id, score) arrays.
+    Returns (row index, item id, score) arrays.
     """
     scores = (users.astype(np.float64) @ items.astype(np.float64).T).astype(np.float32)
-    rows, ranks, ids, values = [], [], [], []
+    rows, ids, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     n_items = scores.shape[1]
     for i in range(scores.shape[0]):
         k = int(min(counts[i], n_items))
@@ -104,82 +102,54 @@ def _top_rows(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, counts
             candidates = np.arange(n_items)
         order = candidates[np.argsort(-s[candidates], kind="stable")][:k]
         rows.append(np.full(k, i))
-        ranks.append(np.arange(1, k + 1))
         ids.append(item_ids[order])
         values.append(s[order])
-    if not rows:
-        empty = np.array([], dtype=np.int64)
-        return empty, empty, empty, np.array([], dtype=np.float32)
-    return np.concatenate(rows), np.concatenate(ranks), np.concatenate(ids), np.concatenate(values)
-
-
-def _item_arrays(item_factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    local = item_factors.select("item_id", "features").orderBy("item_id").toPandas()
-    ids = local["item_id"].to_numpy(dtype=np.int64)
-    vectors = np.array(local["features"].tolist(), dtype=np.float32) if len(local) else np.zeros((0, 0), np.float32)
-    return ids, vectors
-
-
-def _top_for_block(clients: DataFrame, item_block: DataFrame) -> DataFrame:
-    """Per client of ``clients`` (client, features, n), its n best items of one item block."""
-    spark = clients.sparkSession
-    ids, vectors = _item_arrays(item_block)
-    shared = spark.sparkContext.broadcast((ids, vectors))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        item_ids, item_vectors = shared.value
-        for batch in batches:
-            if batch.empty or len(item_ids) == 0:
-                continue
-            users = np.array(batch["features"].tolist(), dtype=np.float32)
-            rows, ranks, best, values = _top_rows(users, item_vectors, item_ids, batch["n"].to_numpy())
-            yield pd.DataFrame(
-                {
-                    "client": batch["client"].to_numpy()[rows].astype(np.int64),
-                    "rank": ranks.astype(np.int32),
-                    "item_id": best.astype(np.int32),
-                    "score": values.astype(np.float32),
-                }
-            )
-
-    return clients.select("client", "features", "n").mapInPandas(score, RECOMMENDATION_SCHEMA)
-
-
-def top_items_per_client(clients: DataFrame, item_factors: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    return np.concatenate(rows), np.concatenate(ids), np.concatenate(values)
+
+
+def _pack_clients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of CLIENTS_PER_BLOCK clients, their vectors laid end to end."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, CLIENTS_PER_BLOCK):
+            part = batch.slice(start, CLIENTS_PER_BLOCK)
+            columns = [part.column("client"), part.column("n"), part.column("features").flatten()]
+            rows = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
+            yield pa.RecordBatch.from_arrays(rows, ["clients", "wanted", "client_features"])
+
+
+def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of blocks, the best items of every client, as many as it wants."""
+    names = ("clients", "wanted", "client_features", "items", "item_features")
+    for batch in batches:
+        for k in range(batch.num_rows):
+            clients, wanted, users, ids, items = (batch.column(x)[k].values.to_numpy() for x in names)
+            rows, best, scores = _top_rows(users.reshape(len(clients), -1), items.reshape(len(ids), -1), ids, wanted)
+            columns = [pa.array(x) for x in (clients[rows], wanted[rows], best, scores)]
+            yield pa.RecordBatch.from_arrays(columns, ["client", "n", "item_id", "score"])
+
+
+def top_items_per_client(clients: DataFrame, item_factors: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """For each ``(client, features, n)`` row, its ``n`` best items, ranked, ties by smaller item_id.
 
-    The item factors are measured first.  When they fit in ``max_values``
-    floats they are broadcast once; otherwise items are cut into id ranges that
-    fit, each range yields at most n candidates per client, and the candidates
-    are re-ranked per client (at most n × blocks rows per client).
+    Clients and item ids are unique; rows without features take no part.  Every
+    client is scored against every item, one pair of blocks at a time.  An item
+    block holds the ids of one range of ``items_per_block``, so its size is bounded.
     """
-    stats = item_factors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
-    n_items, rank = int(stats["n"]), int(stats["rank"] or 0)
-    if n_items == 0:
-        return clients.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
-    per_block = max(1, max_values // max(rank, 1))
-    if n_items <= per_block:
-        return _top_for_block(clients, item_factors)
-    blocks = -(-n_items // per_block)
-    bounds = item_factors.approxQuantile("item_id", [i / blocks for i in range(1, blocks)], 0.1 / blocks)
-    edges = [None, *sorted(set(int(b) for b in bounds)), None]
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("item_id") > lo)
-        if hi is not None:
-            cond = cond & (F.col("item_id") <= hi)
-        parts.append(_top_for_block(clients, item_factors.where(cond)))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    wanted = clients.select("client", "n")
-    order = W.partitionBy("client").orderBy(F.desc("score"), "item_id")
-    ranked = candidates.join(wanted, "client").select(
-        "client", F.row_number().over(order).cast("int").alias("rank"), "item_id", "score", "n"
+    client_blocks = (
+        clients.where("features is not null")
+        .select("client", F.col("n").cast("int").alias("n"), "features")
+        .mapInArrow(_pack_clients, "clients array<bigint>, wanted array<int>, client_features array<float>")
     )
-    return ranked.where(F.col("rank") <= F.col("n")).drop("n")
+    item_blocks = (
+        item_factors.where("features is not null")
+        .groupBy(F.floor(F.col("item_id") / items_per_block))
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "features"))).alias("items"))
+        .select(F.col("items.item_id").alias("items"), F.flatten("items.features").alias("item_features"))
+    )
+    best = client_blocks.crossJoin(item_blocks).mapInArrow(_score_blocks, "client bigint, n int, item_id int, score float")
+    order = W.partitionBy("client").orderBy(F.desc("score"), "item_id")
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= F.col("n")).select("client", "rank", "item_id", "score")
 
 
 def top_recommendations_all(client_factors: DataFrame, item_factors: DataFrame, n: int = 5) -> DataFrame:
