@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.pieces import runs, text_runs
+from tillroll.llm.pieces import free_tables, runs, text_runs
 from tillroll.llm.shingles import text_shingles
 from tillroll.sources.tables import stored
 
@@ -24,7 +24,7 @@ FILTER_BITS = 1 << 26
 #: Documents compared in one task at a time; larger regions are split into parts of about this size.
 PART_SIZE = 256
 #: Bytes of text hashed at a time, which takes about 50 times as much memory.
-_HASHED_SIZE = 1 << 20
+_HASHED_SIZE = 1 << 18
 
 _SURVEY_SCHEMA = "doc_id long, n_shingles long, high long, low long, sketch binary, count_group int, n_found long"
 _COMPARED_SCHEMA = "region long, part long, doc_id long, root long, shell int, near_pivot boolean"
@@ -52,6 +52,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
 
 def _survey_batches(batches, width: int):
     """A row for each document, then the task's number of shingles in each group."""
+    free_tables()
     counts = np.zeros(COUNT_GROUPS, np.int64)
     types = {"count_group": pa.int32(), "sketch": pa.binary()}
     schema = pa.schema([(x, types.get(x, pa.int64())) for x in ("doc_id", "n_shingles", "high", "low", "sketch", "count_group", "n_found")])
@@ -70,6 +71,7 @@ def _survey_batches(batches, width: int):
 
 
 def _rare_batches(batches, counts, width: int, percent: int):
+    free_tables()
     order = counts.value
     for batch, texts in text_runs(batches):
         ids, made, owners = batch.column("doc_id").to_numpy(zero_copy_only=False), [], []
@@ -89,6 +91,7 @@ def _bit(column: str):
 
 
 def _filter_batches(batches, bits, likely: bool, then: Callable):
+    free_tables()
     marked = bits.value
     for batch in batches:
         bit = batch.column("_bit").to_numpy(zero_copy_only=False)
@@ -179,6 +182,7 @@ def _whole_parts(batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
 
 def _compare_batches(batches, width: int, percent: int):
     schema = pa.schema([("region", pa.int64()), ("part", pa.int64()), ("doc_id", pa.int64()), ("root", pa.int64()), ("shell", pa.int32()), ("near_pivot", pa.bool_())])
+    free_tables()
     unpack = ZstdDecompressor()
     for table, bounds in _whole_parts(batches):
         region, part, ids = (table.column(x).to_numpy() for x in ("region", "part", "doc_id"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -73,10 +72,21 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
     return array if size <= len(array) else np.concatenate([array, np.zeros(max(size, 2 * len(array)) - len(array), array.dtype)])
 
 
-@lru_cache(maxsize=1)
+_kept_tables: dict[tuple, PieceTable] = {}
+
+
 def worker_table(build: Callable, model) -> PieceTable:
     """The table of this Python worker for `build(model)`; kept between tasks, one at a time."""
-    return build(model)
+    if (build, model) not in _kept_tables:
+        free_tables()
+        _kept_tables[build, model] = build(model)
+    return _kept_tables[build, model]
+
+
+def free_tables() -> None:
+    """Give back the memory that earlier stages left in this Python worker."""
+    _kept_tables.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def runs(sizes: Sequence[int], run_size: int) -> Iterator[tuple[int, int]]:
