@@ -203,6 +203,17 @@ def test_page_texts_leave_out_what_surrounds_the_article(spark):
     assert found == {k: " ".join([text, *["x"] * k]) for k in range(4)} | {10: text, 11: text, 12: text, 20: "", 21: "", 22: "cut off"}
 
 
+def page_texts(spark, htmls):
+    rows = [(k, f"http://site.net/{k}", x) for k, x in enumerate(htmls)]
+    return [r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_texts_come_from_the_slots_of_the_host_template(spark):
+    texts = [[sentence(30), sentence(30)] for _ in range(5)]
+    page = "<body><div>All rights reserved</div><main><p>{}<p>Read more every day<p>{}<article class=card>{}</article></main></body>"
+    assert page_texts(spark, [page.format(*x, sentence(4)) for x in texts]) == [" ".join(x) for x in texts]
+
+
 def test_audit_finds_lost_added_and_altered_records(spark):
     records = [(f"f{k % 3}", 50_000 * k, f"record {k}") for k in range(90)] + [("f0", 7, None)]
     other = [x for x in records if x[1] != 150_000]
