@@ -214,6 +214,12 @@ def test_page_texts_come_from_the_slots_of_the_host_template(spark):
     assert page_texts(spark, [page.format(*x, sentence(4)) for x in texts]) == [" ".join(x) for x in texts]
 
 
+@pytest.mark.parametrize("opening", ["<body class=no-sidebar><div>", "<body><div class='content with-sidebar'>", "<body><article class='post share'>", "<body><div class=sidebar>"])
+def test_page_texts_survive_classes_that_only_sound_like_asides(spark, opening):
+    texts = [[sentence(20), sentence(20)] for _ in range(3)]
+    assert page_texts(spark, [opening + "<p>{}<p>{}".format(*x) for x in texts]) == [" ".join(x) for x in texts]
+
+
 def test_audit_finds_lost_added_and_altered_records(spark):
     records = [(f"f{k % 3}", 50_000 * k, f"record {k}") for k in range(90)] + [("f0", 7, None)]
     other = [x for x in records if x[1] != 150_000]
