@@ -220,6 +220,15 @@ def test_page_texts_survive_classes_that_only_sound_like_asides(spark, opening):
     assert page_texts(spark, [opening + "<p>{}<p>{}".format(*x) for x in texts]) == [" ".join(x) for x in texts]
 
 
+def test_page_texts_know_rare_templates_and_long_menus(spark):
+    usual, rare = [sentence(30) for _ in range(40)], [sentence(30) for _ in range(4)]
+    menu = "".join(f"<div class=m{chr(97 + k % 26)}><i>{k}</i></div>" for k in range(3000))
+    pages = [f"<body><article><p>{x}</article>" for x in usual]
+    pages += [f"<body><div class=top>Only here: our offers</div><div class=links>{menu}</div><div class=story><h1>{x[:20]}</h1><p>{x}</div>" for x in rare]
+    found = page_texts(spark, pages)
+    assert found[:40] == usual and found[40:] == [f"{' '.join(x[:20].split())} {x}" for x in rare]
+
+
 def test_audit_finds_lost_added_and_altered_records(spark):
     records = [(f"f{k % 3}", 50_000 * k, f"record {k}") for k in range(90)] + [("f0", 7, None)]
     other = [x for x in records if x[1] != 150_000]
