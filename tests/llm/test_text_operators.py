@@ -15,6 +15,7 @@ from tillroll.llm import fixity, jaccard_join, vector_join
 from tillroll.llm.bpe_automaton import decode_documents, encode_documents
 from tillroll.llm.components import connected_components
 from tillroll.llm.fertility import fails_base_rules, judge_documents, measure_texts
+from tillroll.llm.jobs import quality_grades
 from tillroll.llm.ordinal_quality import fit_quality, grade_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
@@ -108,6 +109,18 @@ def test_grades_order_held_out_texts(spark):
     assert grade_documents(docs, None).where("expected_grade is null").count() == 242
 
 
+def test_a_long_clean_text_does_not_outweigh_abuse(spark, tmp_path):
+    marks = ("junk spam", "rude nasty", "calm clear")
+    texts = [f"{sentence(40)} {marks[k % 3]}" for k in range(600)]
+    clean = f"{sentence(900)} calm clear " * 2
+    texts += [clean, f"{clean} {sentence(400)} rude nasty {sentence(400)}"]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(k, int(k % 3 > 0), int(k % 3 == 1)) for k in range(600)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id: r.kept for r in quality_grades(spark, str(tmp_path)).collect()}
+    assert not kept[601] and sum(kept[k] for k in range(2, 600, 3)) > 190 and not any(kept[k] for k in range(1, 600, 3))
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(3000).withColumn("key", F.when(F.col("id") > 0, F.col("id")))
     rows = keys.select("key", rendezvous_shard(F.col("key"), [1, 1, 2]).alias("shard"), rendezvous_shard(F.col("key"), [1, 1, 2, 1]).alias("grown"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.bpe_automaton import encode_documents
 from tillroll.llm.fertility import judge_documents, measure_texts
 from tillroll.llm.jaccard_join import jaccard_classes, split_by_keys
-from tillroll.llm.ordinal_quality import fit_quality, grade_documents
+from tillroll.llm.ordinal_quality import best_cut, fit_quality, grade_documents, rated_sample
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
 from tillroll.llm.url_filter import UrlRule, judge_urls
@@ -32,8 +32,8 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
-#: The chance of the best grade from which a document is kept.
-KEPT_CHANCE = 0.5
+#: One in so many rated documents is held out to choose the chance from which documents are kept.
+HELD_OUT = 5
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -47,9 +47,11 @@ def document_ratings(labels: DataFrame) -> DataFrame:
 
 
 def graded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """`docs` with their grades and `kept`: false if a good grade is less likely than not."""
-    model = fit_quality(read_table(spark, tables_dir, "documents"), document_ratings(read_table(spark, tables_dir, "labels")), 3)
-    kept = F.coalesce(F.col("grade_tails")[1] >= KEPT_CHANCE, F.lit(True))
+    """`docs` with their grades and `kept`: false if the text or a passage of it is too unlikely to be good and free of abuse."""
+    documents, ratings = read_table(spark, tables_dir, "documents"), rated_sample(document_ratings(read_table(spark, tables_dir, "labels")))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    model = fit_quality(documents, ratings.where(~held_out), 3)
+    kept = F.coalesce(F.col("worst_passage") >= best_cut(documents, ratings.where(held_out), model), F.lit(True))
     return grade_documents(docs, model).withColumn("kept", kept)
 
 

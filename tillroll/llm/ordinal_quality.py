@@ -21,6 +21,8 @@ N_WEIGHTS = 1 << 18
 LEAST_TEXTS = 5
 #: Rated documents a model is fitted on, at most; which ones depends on their ids alone.
 MAX_RATED = 12_000
+#: Longer texts are also graded in passages of at most so many words.
+PASSAGE_WORDS = 200
 
 _LETTERS = ((re.compile(r"[^\W\d_]*[^\W\d_A-Z][^\W\d_]*"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "0"))
 
@@ -111,18 +113,22 @@ def fit_ordinal(
     return OrdinalModel(weights, point[len(used)] + np.concatenate([[0.0], np.cumsum(np.exp(point[len(used) + 1 :]))]))
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> OrdinalModel | None:
-    """Fit on at most `max_rated` rated documents, those whose ids hash lowest; None if no document has a rating.
-
-    `ratings` has doc_id and grade; null grades and ids do not count.
-    """
-    chosen = (
+def rated_sample(ratings: DataFrame, max_rated: int = MAX_RATED) -> DataFrame:
+    """(doc_id, grade) of at most `max_rated` rated documents, those whose ids hash lowest; null grades and ids do not count."""
+    return (
         ratings.where("doc_id is not null and grade is not null")
         .select("doc_id", F.col("grade").cast("int").alias("grade"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "grade")
         .limit(max_rated)
     )
-    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
+
+
+def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> OrdinalModel | None:
+    """Fit on at most `max_rated` rated documents, those whose ids hash lowest; None if no document has a rating.
+
+    `ratings` has doc_id and grade; null grades and ids do not count.
+    """
+    rated = docs.select("doc_id", "text").join(F.broadcast(rated_sample(ratings, max_rated)), "doc_id").select("text", "grade")
     found = rated.mapInArrow(partial(_feature_batches, text_column="text"), "grade int, features array<int>, feature_values array<float>").toArrow()
     if not found.num_rows:
         return None
@@ -132,21 +138,51 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: i
     return fit_ordinal(features, values, found.column("grade").to_numpy(), n_grades)
 
 
+def best_cut(docs: DataFrame, ratings: DataFrame, model: OrdinalModel | None, default: float = 0.5) -> float:
+    """The `worst_passage` from which to keep documents, by rated ones that the model was not fitted on.
+
+    There, the share of documents of the best grade that are kept and the share of the next grade that are not add
+    up to most. It is `default` if either grade is missing.
+    """
+    if model is None:
+        return default
+    rated = docs.select("doc_id", "text").join(F.broadcast(ratings), "doc_id").select("text", "grade")
+    found = grade_documents(rated, model).select("grade", "worst_passage").toArrow()
+    grades, chances = (found.column(k).to_numpy() for k in ("grade", "worst_passage"))
+    best, next_best = (np.sort(chances[grades == len(model.thresholds) - k]) for k in range(2))
+    if not len(best) or not len(next_best):
+        return default
+    gain = np.searchsorted(next_best, best) / len(next_best) - np.searchsorted(best, best) / len(best)
+    return float(best[gain.argmax()])
+
+
+def _worst_passage(model: OrdinalModel, pairs: np.ndarray, whole: float) -> float:
+    passages = -(-len(pairs) // (2 * PASSAGE_WORDS))
+    if passages < 2:
+        return whole
+    return min(whole, *(float(model.tails(*_features(x.ravel()))[-1]) for x in np.array_split(pairs.reshape(-1, 2), passages)))
+
+
 def _grade_batches(batches, model, text_column: str):
     table, fitted = worker_table(feature_table, None), model.value
     for batch, texts in text_runs(batches, text_column):
-        tails = [fitted.tails(*_features(x)) for x in table.ids([t.split() for t in texts])]
-        made = [pa.array([float(x.sum()) for x in tails], pa.float64()), pa.array([x.tolist() for x in tails], pa.list_(pa.float64()))]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, "expected_grade", "grade_tails"])
+        ids = table.ids([t.split() for t in texts])
+        tails = [fitted.tails(*_features(x)) for x in ids]
+        worst = [_worst_passage(fitted, x, float(t[-1])) for x, t in zip(ids, tails)]
+        made = [pa.array([float(x.sum()) for x in tails], pa.float64()), pa.array([x.tolist() for x in tails], pa.list_(pa.float64())), pa.array(worst, pa.float64())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, "expected_grade", "grade_tails", "worst_passage"])
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel | None, text_column: str = "text") -> DataFrame:
     """`docs` with `expected_grade` and `grade_tails`, the chances of grade 1 or better, 2 or better, and so on.
 
-    Every text is read whole. Null and empty texts are graded by the thresholds alone; without a model both are null.
+    `worst_passage` is the least chance of the best grade that the text or one of its passages has, so that a long
+    good text does not outweigh a few bad words. Every text is read whole. Null and empty texts are graded by the
+    thresholds alone; without a model all three are null.
     """
     if model is None:
-        return docs.withColumns({"expected_grade": F.lit(None).cast("double"), "grade_tails": F.lit(None).cast("array<double>")})
-    schema = T.StructType([*docs.schema.fields, T.StructField("expected_grade", T.DoubleType()), T.StructField("grade_tails", T.ArrayType(T.DoubleType()))])
+        return docs.withColumns({"expected_grade": F.lit(None).cast("double"), "grade_tails": F.lit(None).cast("array<double>"), "worst_passage": F.lit(None).cast("double")})
+    made = [T.StructField("expected_grade", T.DoubleType()), T.StructField("grade_tails", T.ArrayType(T.DoubleType())), T.StructField("worst_passage", T.DoubleType())]
+    schema = T.StructType([*docs.schema.fields, *made])
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(partial(_grade_batches, model=sent, text_column=text_column), schema)
