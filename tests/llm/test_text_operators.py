@@ -19,7 +19,7 @@ from tillroll.llm.jobs import quality_grades
 from tillroll.llm.ordinal_quality import fit_quality, grade_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
-from tillroll.llm.url_filter import Segmenter, UrlRule, judge_urls
+from tillroll.llm.url_filter import Segmenter, UrlRule, fit_urls, judge_urls
 from tillroll.llm.wrappers import extract_pages
 
 RANDOM = np.random.Generator(np.random.PCG64(7))
@@ -216,6 +216,15 @@ def test_page_texts_leave_out_what_surrounds_the_article(spark):
     assert found == {k: " ".join([text, *["x"] * k]) for k in range(4)} | {10: text, 11: text, 12: text, 20: "", 21: "", 22: "cut off"}
 
 
+def test_names_are_split_by_all_words_however_many(spark):
+    letters = "bcdfghjklm"
+    words = ["".join(letters[int(x)] for x in f"{k:06}") for k in range(101_000)]
+    rows = [(f"h{host}.net", "/".join(words[k : k + 1000])) for host in range(3) for k in range(0, len(words), 1000)]
+    rows += [(f"h{host}.net", "es") for host in range(5)] + [(f"h{host}.net", "essex") for host in range(2)]
+    split = Segmenter(fit_urls(spark.createDataFrame(rows, "host string, path string")).lexicon).split
+    assert split("essex") == ("essex",) and split(words[-1] + "essex") == (words[-1], "essex")
+
+
 def page_texts(spark, htmls):
     rows = [(k, f"http://site.net/{k}", x) for k, x in enumerate(htmls)]
     return [r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 
 class UrlRule(NamedTuple):
@@ -31,8 +31,8 @@ UNWANTED_WORDS = (
 )
 #: A listed word counts as seen on so many unwanted hosts.
 LISTED_WEIGHT = 10
-#: Words in the lexicon that names are split by, the most widespread first, at most.
-LEXICON_SIZE = 100_000
+#: Counts of all words are hashed into three rows of this many, so the lexicon has a fixed size and leaves no word out.
+LEXICON_BITS = 20
 #: Words are hashed into this many weights, so the classifier has a fixed size.
 N_WEIGHTS = 1 << 18
 LONGEST_WORD = 24
@@ -58,12 +58,36 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule], field: st
     return found
 
 
+class HashedCounts:
+    """Counts of words; one that shares its places in all rows with others counts for more (a count-min sketch)."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows = rows
+
+    @staticmethod
+    def places(word: str) -> list[int]:
+        # The same hash as Spark's xxhash64.
+        number = xxh64_intdigest(word.encode("utf-8", "replace"), 42)
+        return [(number >> (k * LEXICON_BITS)) % (1 << LEXICON_BITS) for k in range(3)]
+
+    def add(self, word: str, count: int) -> None:
+        self.rows[range(3), self.places(word)] += count
+
+    def get(self, word: str) -> int:
+        first, second, third = self.places(word)
+        # Most pieces of a name are no words, which the first row shows.
+        return (n := self.rows.item(0, first)) and min(n, self.rows.item(1, second), self.rows.item(2, third))
+
+    def total(self) -> int:
+        return int(self.rows[0].sum())
+
+
 class Segmenter:
     """Splits joined names into the most likely words by their frequencies (Viterbi)."""
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = math.log(sum(counts.values()) + 1)
-        self.costs = {word: self.total - math.log(n) for word, n in counts.items()}
+    def __init__(self, counts: dict[str, int] | HashedCounts):
+        self.total = math.log((counts.total() if isinstance(counts, HashedCounts) else sum(counts.values())) + 1)
+        self.count = lru_cache(maxsize=100_000)(counts.get)
         self.split = lru_cache(maxsize=100_000)(self._split)
 
     def _split(self, name: str) -> tuple[str, ...]:
@@ -73,7 +97,8 @@ class Segmenter:
             for start in range(max(0, end - LONGEST_WORD), end):
                 word = name[start:end]
                 # An unknown word costs more the longer it is.
-                cost = self.costs.get(word, self.total + 3.0 * len(word))
+                count = self.count(word)
+                cost = self.total - math.log(count) if count else self.total + 3.0 * len(word)
                 choices.append((best[start][0] + cost, start))
             best.append(min(choices))
         words, end = [], len(name)
@@ -109,7 +134,7 @@ def _training_batches(batches, lexicon):
 
 
 class UrlModel(NamedTuple):
-    lexicon: dict[str, int]
+    lexicon: HashedCounts
     weights: np.ndarray
     prior: float
 
@@ -123,10 +148,15 @@ def fit_urls(urls: DataFrame) -> UrlModel:
     hosts = urls.select("host").where("host != ''").distinct()
     paths = urls.where("host != ''").select("host", F.explode(F.split(F.lower("path"), r"[^\p{L}]+")).alias("word")).where("word != ''").distinct()
     parts = hosts.select("host", F.explode(F.split("host", r"[^\p{L}]+")).alias("word")).where("word != ''").union(paths)
-    common = parts.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(LEXICON_SIZE)
-    lexicon = {x["word"]: x["count"] for x in common.collect()}
+    common = parts.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().where("count > 1")
+    size, number = 1 << LEXICON_BITS, F.xxhash64("word")
+    places = [F.shiftrightunsigned(number, k * LEXICON_BITS).bitwiseAND(F.lit(size - 1)) + k * size for k in range(3)]
+    placed = common.select(F.explode(F.array(*places)).alias("place"), "count").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+    rows = np.zeros(3 * size, np.int64)
+    rows[placed.column("place").to_numpy()] = placed.column("count").to_numpy()
+    lexicon = HashedCounts(rows.reshape(3, size))
     for word in UNWANTED_WORDS:
-        lexicon[word] = lexicon.get(word, 0) + LISTED_WEIGHT
+        lexicon.add(word, LISTED_WEIGHT)
     sent = urls.sparkSession.sparkContext.broadcast(lexicon)
     words = hosts.select("host", F.lit(None).cast("string").alias("word")).union(paths)
     counts = words.mapInArrow(partial(_training_batches, lexicon=sent), "weight int, unwanted boolean").groupBy("weight", "unwanted").count().toArrow()
