@@ -10,16 +10,20 @@ import os
 import zlib
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.best_fit import pack_in_fewest
 from tillroll.llm.bpe_automaton import encode_documents
+from tillroll.llm.centroids import cluster_vectors
 from tillroll.llm.fertility import judge_documents, measure_texts
 from tillroll.llm.jaccard_join import jaccard_classes, split_by_keys
 from tillroll.llm.ordinal_quality import best_cut, fit_quality, grade_documents, rated_sample
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
 from tillroll.llm.url_filter import UrlRule, judge_urls
+from tillroll.llm.vector_codes import compress_vectors
 from tillroll.llm.vector_join import vector_classes
 from tillroll.llm.wrappers import extract_pages
 from tillroll.sources.tables import read_table, stored
@@ -107,11 +111,15 @@ def token_quality(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     return judged.select("doc_id", *[F.col("measures")[x].alias(x) for x in measures], "base_failed", "kept", *[F.col("measures")[x].alias(x) for x in more])
 
 
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    """CRC-32 of each list of token ids, as little-endian 32-bit numbers."""
+    values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+
+
 def _part_digests(parts: pa.RecordBatch) -> pa.RecordBatch:
     ids = parts.column("ids")
-    values, bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy()
-    sums = [zlib.crc32(values[a:b].astype("<u4").tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
-    columns = [parts.column("doc_id"), parts.column("start"), pa.array(bounds[1:] - bounds[:-1], pa.int64()), pa.array(sums, pa.int64())]
+    columns = [parts.column("doc_id"), parts.column("start"), pc.list_value_length(ids).cast(pa.int64()), _checksums(ids)]
     rest = ["doc_tokens", "sequence_id", "offset"]
     return pa.RecordBatch.from_arrays([*columns, *[parts.column(x) for x in rest]], ["doc_id", "start", "length", "ids_crc32", *rest])
 
@@ -127,6 +135,12 @@ def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     return packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_dir)
 
 
+def fewest_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in as few sequences of 4,096 tokens as can be found, only longer ones cut, with checksums of their ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pack_in_fewest(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), of_ids=_checksums, content="ids_crc32 long")
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path and verdict, with the listed rule that gave it, if one did."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
@@ -152,3 +166,13 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's number of near copies with the same label, its class, and whether it stands for the class."""
     return vector_classes(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's cluster and distance, with the inertia and a fingerprint of the cluster's centroid."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector as a code of four bytes, with what it loses by it."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
