@@ -12,50 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import PieceTable, text_runs, worker_table
+from tillroll.llm.pieces import worker_table
+from tillroll.llm.word_ids import WordIds, encoded_runs
 
 PACKED_SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
-#: Words joined into one text for the tokenizer, which is faster than one call for each word.
-JOINED_WORDS = 64
-
-
-def word_end_table(model: str) -> PieceTable:
-    """Table over white-space separated words for a tokenizer that drops white space and marks word ends.
-
-    Such a tokenizer never joins characters across white space, so a text's ids are those of its words.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def alone(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int32) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(words: list[bytes]) -> list[np.ndarray]:
-        texts = [x.decode("utf-8", "replace") for x in words]
-        stems = [x.rstrip(".,;:!?") for x in texts]
-        plain = list(dict.fromkeys(x for x in stems if x.isalpha()))
-        rest = dict.fromkeys(x for x, stem in zip(texts, stems) if not stem.isalpha())
-        rest |= dict.fromkeys(x[len(stem) :] for x, stem in zip(texts, stems) if stem.isalpha() and len(stem) < len(x))
-        known = dict(zip(rest, alone(list(rest)))) | {"": np.zeros(0, np.int32)}
-        groups = [plain[k : k + JOINED_WORDS] for k in range(0, len(plain), JOINED_WORDS)]
-        for group, ids in zip(groups, alone([" ".join(x) for x in groups])):
-            bounds = np.flatnonzero(ends[ids]) + 1
-            # A letter whose lower case holds a mark is cut into more parts; such groups go word by word.
-            known.update(zip(group, np.split(ids, bounds[:-1]) if len(bounds) == len(group) else alone(group)))
-        return [
-            known[x] if not stem.isalpha() else np.concatenate([known[stem], known[x[len(stem) :]]]) if len(stem) < len(x) else known[stem]
-            for x, stem in zip(texts, stems)
-        ]
-
-    return PieceTable(encode)
-
-
 def cut_lengths(length: int, capacity: int, padding: float) -> Iterator[tuple[int, int]]:
     """(length, class) of the parts of a document; `class` parts of its class fill one sequence.
 
@@ -120,11 +80,10 @@ class _Packer:
 
 
 def _pack(batches, model, capacity: int, end_id: int, padding: float, then: Callable):
-    table = worker_table(word_end_table, model.value)
     packer = _Packer(TaskContext.get().partitionId() << 36, capacity, padding)
-    for batch, texts in text_runs(batches):
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), table.ids([x.split() for x in texts])):
-            packer.add(doc_id, np.append(ids, np.int32(end_id)))
+    for batch, ids, bounds in encoded_runs(batches, worker_table(WordIds, model.value)):
+        for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
+            packer.add(doc_id, np.append(ids[start:end], np.int32(end_id)))
         yield then(packer.batch())
     packer.finish()
     yield then(packer.batch())
