@@ -48,7 +48,8 @@ def raw_date_in_window(window: Window, date: str = "date") -> Column:
     between the window's first day and the day after it, so this test is implied
     by the exact day test and only prunes.
     """
-    return (F.col(date) >= F.lit(window.start.isoformat())) & (F.col(date) < F.lit(window.after_end.isoformat()))
+    from_start = F.col(date) >= F.lit(window.start.isoformat())
+    return from_start if window.after_end is None else from_start & (F.col(date) < F.lit(window.after_end.isoformat()))
 
 
 def day_in_window(window: Window, day: str = "day") -> Column:

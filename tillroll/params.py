@@ -45,8 +45,9 @@ class Window:
         return dt.date.fromordinal(max(1, self.end.toordinal() - self.days + 1))
 
     @property
-    def after_end(self) -> dt.date:
-        return self.end + dt.timedelta(days=1)
+    def after_end(self) -> dt.date | None:
+        """The day after the window, or None after the last day of the calendar."""
+        return None if self.end == dt.date.max else self.end + dt.timedelta(days=1)
 
     @property
     def label(self) -> str:
