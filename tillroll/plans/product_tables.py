@@ -11,13 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.operators import catalog as cat
 from tillroll.operators import clients as cl
 from tillroll.operators import rankings as rk
 from tillroll.operators import sales as sa
-from tillroll.sources.tables import stored
+from tillroll.sources.tables import dealt_by_day, stored
 
 
 class ProductTables:
@@ -119,7 +118,7 @@ def write_product_tables(tables: ProductTables, folder: str) -> ProductTables:
 
     def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
         # Rows of a day are brought together first, else every task writes a small file for every day.
-        rows = df if by is None else df.hint("rebalance", F.col(by))
+        rows = df if by is None else dealt_by_day(df, "seq", by)
         rows.write.mode("overwrite").parquet(f"{out}/{name}", partitionBy=by)
         return spark.read.schema(df.schema).parquet(f"{out}/{name}").select(df.columns)
 

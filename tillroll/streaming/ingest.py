@@ -33,6 +33,7 @@ from tillroll.params import Window
 from tillroll.plans.product_tables import ProductTables
 from tillroll.schemas import TICKETS
 from tillroll.sources import export as ex
+from tillroll.sources.tables import dealt_by_day
 
 BATCH_COLUMN = "batch_id"
 ITEM_STATS_COLUMNS = ["item_id", "product", "avg_price", "units", "income", "times_purchased"]
@@ -68,7 +69,7 @@ def _run(writer, available_now: bool, path: str | None = None) -> StreamingQuery
 def start_ticket_ingest(baskets: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the clean tickets of a basket stream to ``out``, partitioned by day."""
     writer = (
-        basket_stream_tickets(baskets)
+        dealt_by_day(basket_stream_tickets(baskets), "seq")
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("day")
@@ -85,7 +86,7 @@ def start_export_ingest(export: DataFrame, out: str, checkpoint: str, available_
         parsed = ex.parse_records(batch).persist()
         try:
             ex.export_rejects(parsed).write.mode("overwrite").parquet(f"{root}/rejects/{BATCH_COLUMN}={batch_id}")
-            accepted = ex.clean_tickets(parsed)
+            accepted = dealt_by_day(ex.clean_tickets(parsed), "seq")
             accepted.write.mode("overwrite").partitionBy("day").parquet(f"{root}/tickets/{BATCH_COLUMN}={batch_id}")
         finally:
             parsed.unpersist()
