@@ -10,8 +10,10 @@ from tillroll.operators import catalog as cat
 from tillroll.operators import cleaning as cln
 from tillroll.operators import rankings as rk
 from tillroll.operators import sales as sa
+from tillroll.operators import together as tg
 from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, DEFAULT_TOP_K, Window, check_k
 from tillroll.plans.product_tables import ProductTables
+from tillroll.sources.tables import stored
 
 
 def window_tables(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> ProductTables:
@@ -178,6 +180,30 @@ def top_income(
 TOP_INCOME_SQL = _ranked_sql("income", extra=", total_income")
 
 
+def bought_together(
+    spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """For each product, the k others most often in the same ticket, with confidence and lift."""
+    check_k(k)
+    tables = window_tables(spark, tables_dir, end_date, days)
+    return tg.bought_together(stored(tables.merged, "bought_together"), tables.product_ids, k)
+
+
+BOUGHT_TOGETHER_SQL = product_tables_sql(
+    f"""SELECT item_id, rank, product, other_item_id, other_product, n_tickets,
+       n_tickets / times AS confidence, n_tickets / times / (other_times / n) AS lift
+FROM (
+  SELECT a.item_id, b.item_id AS other_item_id, a.product, b.product AS other_product, COUNT(*) AS n_tickets,
+         CAST(row_number() OVER (PARTITION BY a.item_id ORDER BY COUNT(*) DESC, b.item_id) AS INTEGER) AS rank,
+         any_value(a.times_purchased) AS times, any_value(b.times_purchased) AS other_times
+  FROM (SELECT * FROM merged JOIN item_stats USING (product)) a
+  JOIN (SELECT * FROM merged JOIN item_stats USING (product)) b
+    ON a.client = b.client AND a.ticket_id = b.ticket_id AND a.item_id <> b.item_id
+  GROUP BY a.item_id, b.item_id, a.product, b.product
+), (SELECT COUNT(*) AS n FROM (SELECT DISTINCT client, ticket_id FROM merged)) WHERE rank <= {DEFAULT_TOP_K}"""
+)
+
+
 def item_stats_filled_clients(
     spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS
 ) -> DataFrame:

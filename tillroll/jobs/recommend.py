@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs.cleaning import DEFAULT_CLIENT
+from tillroll.jobs.cleaning import DEFAULT_CLIENT, baskets
 from tillroll.jobs.products import window_tables
 from tillroll.jobs.requests import _REQUEST_FIELDS, job_requests
-from tillroll.jobs.sources import _source_key, read_interactions, read_item_dictionary
+from tillroll.jobs.reports import ingested_tables, write_report
+from tillroll.jobs.sources import _source_key, read_interactions, read_item_dictionary, save_text_tables, saved_text_tables
 from tillroll.functions.columns import parse_client_text
 from tillroll.operators import catalog as cat
+from tillroll.operators import cleaning as cln
 from tillroll.operators import recommend as rc
-from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, DEFAULT_RECOMMENDATIONS, Window, check_k
+from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, DEFAULT_RECOMMENDATIONS, DEFAULT_TOP_K, Window, check_k
+from tillroll.plans.product_tables import ProductTables
 from tillroll.session import output_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.export import read_export_files
+from tillroll.sources.tables import read_table, stored
 
 NAMED_COLUMNS = ["client", "rank", "item_id", "product", "score"]
+NAMED_SCHEMA = "client bigint, rank int, item_id int, product string, score float"
 
 
 def client_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +105,7 @@ def recommend(
     tables = window_tables(spark, tables_dir, end_date, days)
     known = tables.clients.where(F.col("client") == F.lit(client).cast("bigint")).limit(1).count() > 0
     if not known:
-        return spark.createDataFrame([], "client bigint, rank int, item_id int, product string, score float")
+        return spark.createDataFrame([], NAMED_SCHEMA)
     trained = rc.train(tables.interactions, tables.clients)
     top = rc.top_scores(rc.score_items(trained.client_factors, trained.item_factors, client), n)
     return _named(top, tables.product_ids)
@@ -120,6 +127,96 @@ def recommend_all_clients(
     return spark.read.parquet(f"{folder}/recommendations").select(*NAMED_COLUMNS)
 
 
+def recommend_excluding_bought(
+    spark: SparkSession, tables_dir: str, client: int | None = None, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
+    n: int = DEFAULT_RECOMMENDATIONS,
+) -> DataFrame:
+    """Train on the window and name the n best products that each client, or only ``client``, has not bought there.
+
+    A returned product counts as bought.  Clients without purchases get no rows.
+    """
+    n = check_k(n, "n")
+    tables = window_tables(spark, tables_dir, end_date, days)
+    interactions = stored(tables.interactions, "recommend_excluding_bought")
+    trained = rc.train(interactions, tables.clients)
+    wanted = interactions if client is None else interactions.where(F.col("client") == F.lit(client).cast("bigint"))
+    bought = wanted.groupBy("client").agg(F.collect_set("item_id").alias("excluded"))
+    factors = trained.client_factors.join(bought, "client").select("client", "features", F.lit(n).alias("n"), "excluded")
+    return _named(rc.top_items_per_client(factors, trained.item_factors), tables.product_ids)
+
+
+def evaluate_recommender(
+    spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS, test_days: int = 30,
+    n: int = DEFAULT_RECOMMENDATIONS,
+) -> DataFrame:
+    """How many clients buy a recommended product in the window's last ``test_days`` days, which training does not see.
+
+    One row: the clients with purchases in both periods, and the shares of them that bought one of their n best
+    products by the model, and one of the n most popular products.
+    """
+    n, test_days, window = check_k(n, "n"), check_k(test_days, "test_days"), Window.of(end_date, days)
+    if test_days >= window.days:
+        raise ValueError(f"test_days must be below days, got {test_days!r} and {days!r}")
+    lines = cln.window_lines(baskets(spark, tables_dir), window)
+    held_out = F.col("day") > F.lit(window.end - dt.timedelta(days=test_days))
+    tables = ProductTables(lines.where(~held_out))
+    later = lines.where(held_out).select("client", "product").distinct()
+    trained = rc.train(stored(tables.interactions, "evaluate_recommender"))
+    tested = stored(later.join(trained.client_factors.select("client"), "client", "left_semi"), "evaluate_recommender")
+    clients = trained.client_factors.join(tested, "client", "left_semi").select("client", "features", F.lit(n).alias("n"))
+    own = rc.top_items_per_client(clients, trained.item_factors).join(tables.product_ids, "item_id").select("client", "product")
+    popular = tables.times_purchased.orderBy(F.desc("times_purchased"), "item_id").limit(n).join(tables.product_ids, "item_id").select("product")
+    hits = tested.join(own, ["client", "product"], "left_semi"), tested.join(popular, "product", "left_semi")
+    n_clients, by_model, by_popularity = (x.agg(F.countDistinct("client").alias("n")).scalar() for x in (tested, *hits))
+    return spark.range(1).select(
+        n_clients.alias("n_clients"),
+        F.try_divide(by_model, n_clients).alias("model_hit_rate"),
+        F.try_divide(by_popularity, n_clients).alias("popularity_hit_rate"),
+    )
+
+
+def recommend_from_files(spark: SparkSession, folder: str, client: int = DEFAULT_CLIENT, n: int = DEFAULT_RECOMMENDATIONS) -> DataFrame:
+    """Train on interaction files saved in ``folder`` and name the n best items of one client from its dictionary files.
+
+    The folder holds ``interactions`` and ``items`` as ``write_tables`` saves them.  Items without a dictionary
+    name are left out.
+    """
+    return _recommend_from_lines(*saved_text_tables(spark, folder), client, check_k(n, "n"))
+
+
+def recommend_from_export(
+    spark: SparkSession, path: str, client: int = DEFAULT_CLIENT, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
+    k: int = DEFAULT_TOP_K, n: int = DEFAULT_RECOMMENDATIONS,
+) -> DataFrame:
+    """From raw export files at ``path`` to a sales report and recommendations for one client, in one run.
+
+    Tickets and quarantine, item_stats and rankings, interaction and dictionary files are written under the shared
+    folder, where a rerun of the same window replaces them.  The model is trained from the saved files.  A client
+    without a ticket in the window gets no rows and nothing is trained; the report is written all the same.
+    """
+    window, k, n = Window.of(end_date, days), check_k(k), check_k(n, "n")
+    if isinstance(client, bool) or not isinstance(client, int) or not -(2**63) <= client < 2**63:
+        raise ValueError(f"client must be a 64-bit integer, got {client!r}")
+    folder = output_folder(spark, "recommend_from_export", _source_key(path))
+    tables = ingested_tables(read_export_files(spark, path), window, folder)
+    out = f"{folder}/{window.label}"
+    write_report(tables, out, k)
+    interactions, _ = save_text_tables(tables, out)
+    if tables.clients.where(F.col("client") == client).isEmpty():
+        return spark.createDataFrame([], NAMED_SCHEMA)
+    return _recommend_from_lines(interactions, tables.product_ids, client, n)
+
+
+def _recommend_from_lines(interactions: DataFrame, dictionary: DataFrame, client: int, n: int) -> DataFrame:
+    """The n best items of one client by a model of saved interactions; of several names, the first in order."""
+    ratings = interactions.select("client", "item_id", "n_tickets")
+    if ratings.where(F.col("client") == F.lit(client).cast("bigint")).isEmpty():
+        return ratings.sparkSession.createDataFrame([], NAMED_SCHEMA)
+    trained = rc.train(ratings)
+    top = rc.top_scores(rc.score_items(trained.client_factors, trained.item_factors, client), n)
+    return _named(top, dictionary.groupBy("item_id").agg(F.min("product").alias("product")))
+
+
 def recommend_from_text(
     spark: SparkSession, tables_dir: str, client: int = DEFAULT_CLIENT, n: int = DEFAULT_RECOMMENDATIONS
 ) -> DataFrame:
@@ -137,13 +234,7 @@ def recommend_from_text(
         F.min("item_id").alias("min_item_id"), F.max("item_id").alias("max_item_id"),
     ).write.mode("overwrite").parquet(f"{folder}/id_ranges")
     cat.catalog_preview(dictionary).write.mode("overwrite").parquet(f"{folder}/dictionary_preview")
-    known = interactions.where(F.col("client") == F.lit(client).cast("bigint")).limit(1).count() > 0
-    if not known:
-        return spark.createDataFrame([], "client bigint, rank int, item_id int, product string, score float")
-    trained = rc.train(interactions)
-    top = rc.top_scores(rc.score_items(trained.client_factors, trained.item_factors, client), n)
-    names = dictionary.groupBy("item_id").agg(F.min("product").alias("product"))
-    return _named(top, names)
+    return _recommend_from_lines(interactions, dictionary, client, n)
 
 
 # Reference SQL (DuckDB) for serving from saved factors.

@@ -13,14 +13,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs.basket_sql import client_hash_sql, product_tables_sql
+from tillroll.jobs.basket_sql import TICKETS_CTE, client_hash_sql, product_tables_sql
 from tillroll.jobs.products import window_tables
+from tillroll.operators.cleaning import basket_tickets, drop_anonymous_tickets, drop_junk_items
+from tillroll.operators.versions import MERGED_COLUMNS, current_versions
 from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, Window
 from tillroll.schemas import TICKETS
 from tillroll.session import output_folder
 from tillroll.sources import export as ex
 from tillroll.sources import text as tx
-from tillroll.sources.tables import read_table
+from tillroll.plans.product_tables import ProductTables
+from tillroll.sources.tables import dealt_by_day, read_table
 
 
 def _source_key(tables_dir: str) -> str:
@@ -57,7 +60,8 @@ def write_ingest(parsed: DataFrame, folder: str) -> DataFrame:
     """
     spark = parsed.sparkSession
     path = f"{folder.rstrip('/')}/records"
-    ex.ingest_records(parsed).write.mode("overwrite").partitionBy("status", "day").parquet(path)
+    rows = dealt_by_day(ex.ingest_records(parsed), "seq")
+    rows.write.mode("overwrite").partitionBy("status", "day").parquet(path)
     return read_tickets(spark, path)
 
 
@@ -85,6 +89,28 @@ def ingest_ticket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_ingest(ex.parse_records(ticket_export(spark, tables_dir)), folder)
 
 
+def merge_exports(existing: DataFrame, export: DataFrame, folder: str) -> DataFrame:
+    """Folds raw export records into existing tickets and writes one current version of each ticket to ``folder``.
+
+    The merged table is written whole, by day, so a ticket's old version goes even if its day has changed.  Corrupt
+    records stay in the quarantine of ``ingest``, versions without a ticket id in ``without_id``.
+    """
+    spark = existing.sparkSession
+    new = write_ingest(ex.parse_records(export), f"{folder}/ingest")
+    nameless = F.col("ticket_id").isNull()
+    existing.where(nameless).unionByName(new.where(nameless)).write.mode("overwrite").parquet(f"{folder}/without_id")
+    merged = current_versions(existing, new)
+    dealt_by_day(merged, "ticket_id").write.mode("overwrite").partitionBy("day").parquet(f"{folder}/tickets")
+    return spark.read.schema(merged.schema).parquet(f"{folder}/tickets").select(*MERGED_COLUMNS)
+
+
+def merge_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tickets of the baskets, brought up to date by the raw export: re-exported tickets count once."""
+    existing = drop_junk_items(drop_anonymous_tickets(basket_tickets(read_table(spark, tables_dir, "baskets"))))
+    folder = output_folder(spark, "merge_ticket_exports", _source_key(tables_dir))
+    return merge_exports(existing, ticket_export(spark, tables_dir), folder)
+
+
 def interaction_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "interaction_text")
 
@@ -118,19 +144,28 @@ def id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_tables(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Save the window's interactions and dictionary as text, then read both back.
+def saved_text_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Typed interactions and dictionary from the text files ``save_text_tables`` wrote."""
+    interactions = tx.read_interactions(tx.read_lines(spark, f"{folder}/interactions"))
+    return interactions, tx.read_item_dictionary(tx.read_lines(spark, f"{folder}/items"))
 
-    Only interactions whose item is in the stored dictionary come back, which are all of them.
+
+def save_text_tables(tables: ProductTables, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Writes a window's interactions and dictionary in the recommender's text layouts; returns both, read back.
+
+    A product whose name is empty after cleaning has a dictionary line that readers skip; its interactions stay.
     """
+    tx.write_lines(tx.interaction_lines(tables.interactions), f"{folder}/interactions")
+    tx.write_lines(tx.dictionary_lines(tables.product_ids), f"{folder}/items")
+    return saved_text_tables(tables.product_ids.sparkSession, folder)
+
+
+def write_tables(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Save the window's interactions and dictionary as text, read both back, and return the interactions."""
     window = Window.of(end_date, days)
     tables = window_tables(spark, tables_dir, end_date, days)
     folder = output_folder(spark, "write_tables", f"{_source_key(tables_dir)}/{window.label}")
-    tx.write_lines(tx.interaction_lines(tables.interactions), f"{folder}/interactions")
-    tx.write_lines(tx.dictionary_lines(tables.product_ids), f"{folder}/items")
-    back = tx.read_interactions(tx.read_lines(spark, f"{folder}/interactions"))
-    items = tx.read_item_dictionary(tx.read_lines(spark, f"{folder}/items"))
-    return back.join(items, "item_id", "left_semi").select(back.columns)
+    return save_text_tables(tables, folder)[0]
 
 
 # Reference SQL (DuckDB).  The typed-literal rule in RE2 syntax, with \1\2 as the replacement.
@@ -183,6 +218,25 @@ SELECT seq, ticket_id, mall,
 FROM parsed WHERE NOT corrupt AND client IS NOT NULL"""
 )
 
+# The same clean tickets from the baskets; a new version wins over an existing one, then the larger seq.
+BASKET_TICKETS_SQL = (
+    "WITH "
+    + TICKETS_CTE
+    + """
+SELECT seq, ticket_id, mall, day, client,
+  list_transform(
+    list_filter(items, lambda x: x IS NOT NULL AND x.name IS NOT NULL AND x.name <> 'None'
+                                 AND x.units IS NOT NULL AND x.amount IS NOT NULL),
+    lambda x: {'name': x.name, 'units': x.units, 'amount': x.amount}) AS items
+FROM tickets WHERE client IS NOT NULL"""
+)
+
+MERGE_TICKET_EXPORTS_SQL = f"""SELECT ticket_id, seq, mall, day, client, items, is_new FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY is_new DESC, seq DESC) AS place FROM (
+    SELECT *, false AS is_new FROM ({BASKET_TICKETS_SQL}) UNION ALL SELECT *, true AS is_new FROM ({INGEST_TICKET_EXPORT_SQL})
+  ) WHERE ticket_id IS NOT NULL
+) WHERE place = 1"""
+
 _READ_INTERACTIONS_CTE = """read_interactions AS (
   SELECT * FROM (
     SELECT TRY_CAST(split_part(t, ' ', 1) AS BIGINT) AS client,

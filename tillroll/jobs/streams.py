@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.basket_sql import TICKETS_CTE
 from tillroll.jobs.products import ITEM_STATS_SQL
-from tillroll.jobs.sources import INGEST_TICKET_EXPORT_SQL, _source_key, read_tickets
+from tillroll.jobs.sources import BASKET_TICKETS_SQL, INGEST_TICKET_EXPORT_SQL, _source_key, read_tickets
 from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, Window
 from tillroll.session import output_folder
 from tillroll.sources.tables import table_path
@@ -45,17 +44,7 @@ def stream_item_stats(
 
 
 # Reference SQL (DuckDB): the final tables equal the batch results.
-STREAM_TICKET_INGEST_SQL = (
-    "WITH "
-    + TICKETS_CTE
-    + """
-SELECT seq, ticket_id, mall, day, client,
-  list_transform(
-    list_filter(items, lambda x: x IS NOT NULL AND x.name IS NOT NULL AND x.name <> 'None'
-                                 AND x.units IS NOT NULL AND x.amount IS NOT NULL),
-    lambda x: {'name': x.name, 'units': x.units, 'amount': x.amount}) AS items
-FROM tickets WHERE client IS NOT NULL"""
-)
+STREAM_TICKET_INGEST_SQL = BASKET_TICKETS_SQL
 
 STREAM_EXPORT_INGEST_SQL = INGEST_TICKET_EXPORT_SQL
 

@@ -50,3 +50,20 @@ def approx_clients_per_mall(tickets: DataFrame, relative_error: float = 0.01) ->
         .groupBy("mall")
         .agg(F.approx_count_distinct("client", relative_error).cast("double").alias("n_clients"))
     )
+
+
+def basket_summary(clients: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each client's tickets, lines, units and income; zeros for a client without purchase lines.
+
+    Lines are summed per ticket first, so a card on very many tickets is spread over tasks.
+    """
+    per_ticket = lines.groupBy("client", "ticket_id").agg(
+        F.count("*").alias("n_lines"), F.sum(F.col("units").cast("bigint")).alias("units"), F.sum("amount").alias("income")
+    )
+    summed = per_ticket.groupBy("client").agg(
+        F.count("*").alias("n_tickets"), F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"),
+        F.sum("income").cast("decimal(38,2)").alias("income"),
+    )
+    return clients.select("client").join(summed, "client", "left").fillna(0, ["n_tickets", "n_lines", "units"]).select(
+        "client", "n_tickets", "n_lines", "units", F.coalesce("income", F.lit(0)).cast("decimal(38,2)").alias("income")
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import rounded_ratio
 from tillroll.operators.sales import total_income, with_income_share
 from tillroll.params import check_k
 
@@ -52,6 +53,26 @@ def top_income(stats: DataFrame, k: int = 5) -> DataFrame:
     return top_by(stats, "income", k).withColumn("total_income", total_income(stats).scalar())
 
 
+def latest_departments(entries: DataFrame) -> DataFrame:
+    """``(product, department)`` by the latest entry of each product."""
+    return entries.groupBy("product").agg(F.max_by("department", "entry_id").alias("department"))
+
+
+def top_in_groups(sales: DataFrame, group: str, k: int = 5) -> DataFrame:
+    """Products whose income is among the ``k`` highest of their group, with the group's income and their share of it.
+
+    ``sales`` has item_id, product, income and the ``group`` column, where null is a group of its own.  Ranks are
+    dense: ties share one.  Adds ``rank``, ``group_income``, ``group_rank`` (groups by income) and ``share``.
+    """
+    k = check_k(k)
+    totals = sales.groupBy(F.col(group).alias("_group")).agg(F.sum("income").cast("decimal(38,2)").alias("group_income"))
+    # One row per group; there are few.
+    totals = totals.withColumn("group_rank", F.dense_rank().over(W.orderBy(F.desc("group_income"))).cast("int"))
+    ranked = sales.withColumn("rank", F.dense_rank().over(W.partitionBy(group).orderBy(F.desc("income"))).cast("int"))
+    best = ranked.where(F.col("rank") <= k).join(totals, F.col(group).eqNullSafe(F.col("_group")))
+    return best.withColumn("share", rounded_ratio(F.col("income") * 100, F.col("group_income"), 2)).drop("_group")
+
+
 def sales_rankings(stats: DataFrame, k: int = 5) -> DataFrame:
     """The three rankings in one table: metric, rank, item_id, product, value, income, share."""
     parts = []

@@ -81,13 +81,19 @@ def top_scores(scores: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _top_rows(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, counts: np.ndarray):
+def _top_rows(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, counts: np.ndarray, excluded=None):
     """Per user row, the ``counts[i]`` best items by float32 score, ties by smaller id.
 
     ``item_ids`` are ascending, so a stable order on the score keeps ties in id order.
+    ``excluded`` are (row indexes, item ids) that a row must not get.
     Returns (row index, item id, score) arrays.
     """
     scores = (users.astype(np.float64) @ items.astype(np.float64).T).astype(np.float32)
+    if excluded is not None:
+        at = np.minimum(np.searchsorted(item_ids, excluded[1]), len(item_ids) - 1)
+        here = item_ids[at] == excluded[1]
+        scores[excluded[0][here], at[here]] = -np.inf
+        counts = np.minimum(counts, np.isfinite(scores).sum(1))
     rows, ids, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     n_items = scores.shape[1]
     for i in range(scores.shape[0]):
@@ -112,18 +118,20 @@ def _pack_clients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start in range(0, batch.num_rows, CLIENTS_PER_BLOCK):
             part = batch.slice(start, CLIENTS_PER_BLOCK)
-            columns = [part.column("client"), part.column("n"), part.column("features").flatten()]
+            sizes = part.column("excluded").value_lengths().fill_null(0)
+            columns = [part.column("client"), part.column("n"), part.column("features").flatten(), part.column("excluded").flatten(), sizes]
             rows = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
-            yield pa.RecordBatch.from_arrays(rows, ["clients", "wanted", "client_features"])
+            yield pa.RecordBatch.from_arrays(rows, ["clients", "wanted", "client_features", "excluded", "excluded_sizes"])
 
 
 def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks, the best items of every client, as many as it wants."""
-    names = ("clients", "wanted", "client_features", "items", "item_features")
+    names = ("clients", "wanted", "client_features", "items", "item_features", "excluded", "excluded_sizes")
     for batch in batches:
         for k in range(batch.num_rows):
-            clients, wanted, users, ids, items = (batch.column(x)[k].values.to_numpy() for x in names)
-            rows, best, scores = _top_rows(users.reshape(len(clients), -1), items.reshape(len(ids), -1), ids, wanted)
+            clients, wanted, users, ids, items, excluded, sizes = (batch.column(x)[k].values.to_numpy() for x in names)
+            without = (np.repeat(np.arange(len(clients)), sizes), excluded) if len(excluded) else None
+            rows, best, scores = _top_rows(users.reshape(len(clients), -1), items.reshape(len(ids), -1), ids, wanted, without)
             columns = [pa.array(x) for x in (clients[rows], wanted[rows], best, scores)]
             yield pa.RecordBatch.from_arrays(columns, ["client", "n", "item_id", "score"])
 
@@ -131,14 +139,19 @@ def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def top_items_per_client(clients: DataFrame, item_factors: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """For each ``(client, features, n)`` row, its ``n`` best items, ranked, ties by smaller item_id.
 
+    An ``excluded`` column of item ids, if there is one, names items a client must not get; they are left out
+    before the best are taken, so its list stays full.  It is no longer than the list of all items.
+
     Clients and item ids are unique; rows without features take no part.  Every
     client is scored against every item, one pair of blocks at a time.  An item
     block holds the ids of one range of ``items_per_block``, so its size is bounded.
     """
+    excluded = F.col("excluded") if "excluded" in clients.columns else F.lit(None)
+    packed = "clients array<bigint>, wanted array<int>, client_features array<float>, excluded array<int>, excluded_sizes array<int>"
     client_blocks = (
         clients.where("features is not null")
-        .select("client", F.col("n").cast("int").alias("n"), "features")
-        .mapInArrow(_pack_clients, "clients array<bigint>, wanted array<int>, client_features array<float>")
+        .select("client", F.col("n").cast("int").alias("n"), "features", excluded.cast("array<int>").alias("excluded"))
+        .mapInArrow(_pack_clients, packed)
     )
     item_blocks = (
         item_factors.where("features is not null")
@@ -181,9 +194,9 @@ def als_estimator(params: AlsParams = AlsParams(), n_ratings: int = 0) -> ALS:
 
 @dataclass
 class TrainedModel:
-    """A fitted model with its factors keyed by client id and item id."""
+    """A fitted model with its factors keyed by client id and item id; without ratings there is no model and no factors."""
 
-    model: ALSModel
+    model: ALSModel | None
     client_factors: DataFrame
     item_factors: DataFrame
 
@@ -201,9 +214,13 @@ def train(interactions: DataFrame, clients: DataFrame | None = None, params: Als
         "client_index", "item_id", F.col("n_tickets").cast("float").alias("n_tickets")
     ).persist()
     try:
-        model = als_estimator(params, data.count()).fit(data)
+        n_ratings = data.count()
+        model = als_estimator(params, n_ratings).fit(data) if n_ratings else None
     finally:
         data.unpersist()
+    if model is None:
+        empty = interactions.sparkSession.createDataFrame([], "client bigint, item_id int, features array<float>")
+        return TrainedModel(None, empty.select("client", "features"), empty.select("item_id", "features"))
     user = model.userFactors.select(F.col("id").alias("client_index"), "features")
     client_factors = user.join(index, "client_index").select("client", "features")
     item_factors = model.itemFactors.select(F.col("id").cast("int").alias("item_id"), "features")
