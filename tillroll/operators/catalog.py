@@ -29,11 +29,6 @@ def price_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parts_from_groups(groups: DataFrame) -> DataFrame:
-    """``price_parts`` rolled up from per-ticket line groups."""
-    return groups.groupBy("product", "units").agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines"))
-
-
 def average_price(lines: DataFrame) -> DataFrame:
     """Unweighted mean of ``amount / units`` per product over its lines, half away from zero to cents."""
     return mean_price(price_parts(lines))

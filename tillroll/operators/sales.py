@@ -19,21 +19,6 @@ def ticket_products(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_groups(lines: DataFrame) -> DataFrame:
-    """Amount sums and line counts per (client, ticket, product, units)."""
-    return lines.groupBy("client", "ticket_id", "product", "units").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines")
-    )
-
-
-def merge_groups(groups: DataFrame) -> DataFrame:
-    """``ticket_products`` rolled up from ``line_groups``."""
-    return groups.groupBy("client", "ticket_id", "product").agg(
-        F.sum(F.col("units").cast("bigint") * F.col("lines")).alias("units"),
-        F.sum("amount").cast("decimal(28,2)").alias("amount"),
-    )
-
-
 def encode_products(merged: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Product names replaced by catalog ids; the ticket id is dropped and repeats are kept.
 

@@ -28,10 +28,10 @@ class ProductTables:
         self.first_id = first_id
 
     @classmethod
-    def from_line_groups(cls, groups: DataFrame, first_id: int = cat.FIRST_PRODUCT_ID) -> "ProductTables":
-        """Tables built from line sums ``(client, ticket_id, product, units, amount, lines)``."""
-        tables = cls(groups, None, first_id)
-        tables.__dict__["line_groups"] = groups
+    def from_parts(cls, parts: DataFrame, first_id: int = cat.FIRST_PRODUCT_ID) -> "ProductTables":
+        """Tables that need no single tickets, from sums ``(product, units, amount, lines)``."""
+        tables = cls(parts, None, first_id)
+        tables.__dict__["parts"] = parts
         return tables
 
     @cached_property
@@ -40,13 +40,11 @@ class ProductTables:
 
         Lines are summed before the shuffle, so it takes one row per product and units value from each task.
         """
-        groups = self.__dict__.get("line_groups")
-        return stored(cat.price_parts(self.lines) if groups is None else cat.parts_from_groups(groups), "product_parts")
+        return stored(cat.price_parts(self.lines), "product_parts")
 
     @cached_property
     def merged(self) -> DataFrame:
-        groups = self.__dict__.get("line_groups")
-        return sa.ticket_products(self.lines) if groups is None else sa.merge_groups(groups)
+        return sa.ticket_products(self.lines)
 
     @cached_property
     def product_ids(self) -> DataFrame:

@@ -9,11 +9,12 @@ folder, and gives the same final tables as the batch jobs:
 * ``start_export_ingest``: raw export records → clean tickets and quarantine.
   Both outputs of a micro-batch are written under that batch's id, replacing
   whatever a failed attempt of the same batch left, so a replay is harmless.
-* ``start_item_stats``: window lines of each micro-batch are summed per
-  (client, ticket, product, units), which is all the product table needs, and
-  stored under the batch id; the product table is rebuilt from the stored sums
-  after each batch.  Late rows count when they arrive; rows outside the window
-  never do.  Product ids follow name order, so they are recomputed each time.
+* ``start_item_stats``: sales of each micro-batch are summed per product and
+  units and folded into stored totals.  A ticket may come again, whole or in part,
+  so a second query keeps the (client, ticket, product) seen so far in Spark's
+  state store and counts only new ones.  A batch costs what its own rows and the
+  number of products cost.  The product table - with ids that follow name order -
+  is worked out from both totals when it is read.
 
 No watermark is used: late rows must be counted whenever they arrive.
 """
@@ -21,12 +22,14 @@ No watermark is used: late rows must be counted whenever they arrive.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators import catalog as cat
 from tillroll.operators import cleaning as cln
 from tillroll.operators import sales as sa
 from tillroll.params import Window
@@ -36,7 +39,6 @@ from tillroll.sources import export as ex
 from tillroll.sources.tables import dealt_by_day
 
 BATCH_COLUMN = "batch_id"
-ITEM_STATS_COLUMNS = ["item_id", "product", "avg_price", "units", "income", "times_purchased"]
 
 
 def table_stream(spark: SparkSession, path: str, files_per_trigger: int = 64) -> DataFrame:
@@ -114,44 +116,65 @@ def read_stream_rejects(spark: SparkSession, out: str) -> DataFrame:
     return read_batched(spark, f"{out.rstrip('/')}/rejects", REJECTS)
 
 
-GROUPS = T.StructType(
-    [
-        T.StructField("client", T.LongType()),
-        T.StructField("ticket_id", T.LongType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("units", T.IntegerType()),
-        T.StructField("amount", T.DecimalType(28, 2)),
-        T.StructField("lines", T.LongType()),
-    ]
-)
+PARTS_SCHEMA = "product string, units int, amount decimal(28,2), lines bigint"
+TICKETS_SCHEMA = "product string, times_purchased bigint"
 
 
-def item_stats_from_groups(groups: DataFrame) -> DataFrame:
-    """The product table from stored per-batch line sums (sums of one group may span batches)."""
-    merged = groups.groupBy("client", "ticket_id", "product", "units").agg(
-        F.sum("amount").alias("amount"), F.sum("lines").alias("lines")
-    )
-    return ProductTables.from_line_groups(merged).item_stats
+def _fold(totals: str, schema: str, sums: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Adds a batch's sums to the totals of the batch before and stores them with the batch's id.
+
+    Two folders take turns, so the work and the space follow the batch and the number of products, and a batch
+    that is run again finds the totals it began with.
+    """
+    spark = sums.sparkSession
+    if batch_id:
+        sums = sums.unionByName(spark.read.schema(schema).parquet(f"{totals}/turn={(batch_id - 1) % 2}"))
+    added = sums.groupBy(*keys).agg(*[F.sum(x).cast(sums.schema[x].dataType).alias(x) for x in sums.columns if x not in keys])
+    added.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{totals}/turn={batch_id % 2}")
+
+
+def _latest(spark: SparkSession, totals: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, turn int").parquet(totals)
+    return rows.where(F.col(BATCH_COLUMN) == rows.agg(F.max(BATCH_COLUMN)).scalar()).drop(BATCH_COLUMN, "turn")
+
+
+@dataclass
+class ItemStatsStream:
+    """The two queries behind a live product table: sales per product, and tickets that hold it."""
+
+    queries: list[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 def start_item_stats(
     baskets: DataFrame, window: Window, out: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep ``out/item_stats`` equal to the product table of the window over all rows seen so far."""
+) -> ItemStatsStream:
+    """Keep totals in ``out`` from which ``read_item_stats`` gives the window's product table over all rows seen so far."""
     root = out.rstrip("/")
-    spark = baskets.sparkSession
+    lines = cln.window_lines(baskets, window)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        groups = sa.line_groups(cln.window_lines(batch, window)).select(
-            "client", "ticket_id", "product", "units", F.col("amount").cast("decimal(28,2)").alias("amount"), "lines"
-        )
-        groups.write.mode("overwrite").parquet(f"{root}/groups/{BATCH_COLUMN}={batch_id}")
-        stats = item_stats_from_groups(read_batched(spark, f"{root}/groups", GROUPS))
-        stats.write.mode("overwrite").parquet(f"{root}/item_stats")
-
-    writer = baskets.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    def add_sales(batch: DataFrame, batch_id: int) -> None:
+        sums = cat.price_parts(batch).select("product", "units", F.col("amount").cast("decimal(28,2)").alias("amount"), "lines")
+        _fold(f"{root}/sales", PARTS_SCHEMA, sums, ["product", "units"], batch_id)
+
+    def add_tickets(batch: DataFrame, batch_id: int) -> None:
+        _fold(f"{root}/tickets", TICKETS_SCHEMA, batch.groupBy("product").agg(F.count("*").alias("times_purchased")), ["product"], batch_id)
+
+    sales = lines.writeStream.foreachBatch(add_sales).option("checkpointLocation", f"{checkpoint}/sales")
+    new = lines.select("client", "ticket_id", "product").dropDuplicates()
+    tickets = new.writeStream.foreachBatch(add_tickets).option("checkpointLocation", f"{checkpoint}/tickets")
+    return ItemStatsStream([_run(sales, available_now), _run(tickets, available_now)])
 
 
 def read_item_stats(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/item_stats").select(*ITEM_STATS_COLUMNS)
+    """The product table as of the last finished batches."""
+    root = out.rstrip("/")
+    tables = ProductTables.from_parts(_latest(spark, f"{root}/sales", PARTS_SCHEMA))
+    return sa.item_stats(tables.catalog, tables.income.join(_latest(spark, f"{root}/tickets", TICKETS_SCHEMA), "product"))
