@@ -33,6 +33,8 @@ UNWANTED_WORDS = (
 LISTED_WEIGHT = 10
 #: Counts of all words are hashed into three rows of this many, so the lexicon has a fixed size and leaves no word out.
 LEXICON_BITS = 20
+#: The share of places whose counts are taken for chance; a string that is no word passes in all three rows once in a thousand.
+COMMON_PLACES = 0.9
 #: Words are hashed into this many weights, so the classifier has a fixed size.
 N_WEIGHTS = 1 << 18
 LONGEST_WORD = 24
@@ -59,10 +61,15 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule], field: st
 
 
 class HashedCounts:
-    """Counts of words; one that shares its places in all rows with others counts for more (a count-min sketch)."""
+    """Counts of words in three hashed rows (a count-min sketch), less what other words add to most places.
+
+    With few words most places are empty and nothing is taken off. With very many, only words that stand out from
+    the rest count, so a string that is no word stays unknown however many words there are.
+    """
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows
+        self.noise = np.quantile(rows, COMMON_PLACES, axis=1).astype(np.int64).tolist()
 
     @staticmethod
     def places(word: str) -> list[int]:
@@ -76,7 +83,9 @@ class HashedCounts:
     def get(self, word: str) -> int:
         first, second, third = self.places(word)
         # Most pieces of a name are no words, which the first row shows.
-        return (n := self.rows.item(0, first)) and min(n, self.rows.item(1, second), self.rows.item(2, third))
+        if (found := self.rows.item(0, first) - self.noise[0]) <= 0:
+            return 0
+        return max(0, min(found, self.rows.item(1, second) - self.noise[1], self.rows.item(2, third) - self.noise[2]))
 
     def total(self) -> int:
         return int(self.rows[0].sum())
