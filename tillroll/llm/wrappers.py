@@ -30,12 +30,16 @@ TEMPLATE_PAGES = 3
 RAW = ("script", "style", "noscript", "template", "textarea", "svg", "iframe", "object")
 #: Elements that hold navigation, forms or notes beside the text.
 ASIDE = ("head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select")
-#: Classes, ids and roles that mark the same; only whole names count, as `no-sidebar` marks no sidebar.
+#: Classes, ids and roles that mark the same.
 ASIDE_WORDS = (
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar",
 )
+#: Of names with hyphens, the first and the last part count too, as in `comment-list`, but not these: `entry-header` holds a title.
+WHOLE_NAMES = ("header", "banner")
+#: A first part that says whether something else is there, as in `with-sidebar`.
+SAYS_WHETHER = ("no", "not", "with", "without", "has", "is", "hide", "show")
 #: Elements within a line of text; all others begin and end a block.
 INLINE = (
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -90,6 +94,9 @@ def _aside(label: str) -> str:
     name, *marks = label.lower().split(".")
     if name in NEVER_ASIDE:
         return ""
+    for parts in (re.split("[-_]+", x) for x in marks):
+        if len(parts) > 1 and parts[0] not in SAYS_WHETHER:
+            marks = [*marks, *(x for x in (parts[0], parts[-1]) if x not in WHOLE_NAMES)]
     # Some sites wrap the whole page in a form, so its tag proves no more than a class does.
     return "tag" if name in ASIDE and name != "form" else "mark" if name == "form" or not _ASIDE_WORDS.isdisjoint(marks) else ""
 
@@ -235,8 +242,9 @@ def _main_element(elements: list[Element], held: list[float], wrapper: dict[int,
 def extract_text(html: str, wrapper: dict[int, Slot] | None = None) -> str:
     """The main text of a page, found by matching it to its host's wrapper.
 
-    Texts of the template are left out, unless the page has no others. How much text its places usually hold
-    decides which element is taken, so that all pages of a template agree.
+    How much text its places usually hold, texts of the template left out, decides which element is taken, so that
+    all pages of a template agree. All that stands in this element is the page's, such as headings that every page
+    has. If only the whole page holds the text, template texts before and after the others are left out.
     """
     (elements, texts), wrapper = read_page(html), wrapper or {}
     slots = [wrapper.get(elements[k].place) for k, _ in texts]
@@ -265,7 +273,11 @@ def extract_text(html: str, wrapper: dict[int, Slot] | None = None) -> str:
             # What a header holds is beside the text only for being there, so with headers an element's own marks count.
             in_header = with_headers and (x.name == "header" or not x.aside)
             within[k] = k not in others and (in_header or not beside[k])
-    return " ".join(text for (k, text), is_fixed in zip(texts, fixed) if within[k] and not is_fixed)
+    chosen = [n for n, (k, _) in enumerate(texts) if within[k]]
+    own = [n for n in chosen if not fixed[n]]
+    if not with_headers and own:
+        chosen = [n for n in chosen if own[0] <= n <= own[-1]]
+    return " ".join(texts[n][1] for n in chosen)
 
 
 def _inside(elements: list[Element], k: int, others: set[int]) -> bool:
