@@ -121,6 +121,10 @@ def language_key(lang: str = "lang") -> Column:
 BAND_DEVIATIONS = 4.0
 LEAST_WIDTHS = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.06}
 _QUARTILE_DEVIATIONS = 0.6745
+#: A source with fewer rows of a class weighs less than others there.
+FEW_ROWS = 30
+#: What all rows of a source weigh in their own class; towards the neighbouring classes they weigh a hundredth.
+OWN_WEIGHT = 1_000_000_000
 
 
 def _size_class(measures: str = "measures") -> Column:
@@ -128,17 +132,27 @@ def _size_class(measures: str = "measures") -> Column:
     return F.floor(F.log2(F.greatest(F.col(measures)["n_words"], F.lit(1)))).cast("int")
 
 
-def language_bands(measured: DataFrame, lang: str = "lang") -> DataFrame:
+def language_bands(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """The band of each measure, for each language and size class, from all documents that pass the base rules.
 
-    Copies have equal measures and count once. There are at most 677 languages times 40 size classes.
+    Copies have equal measures and count once. Sources with many rows of a class weigh the same, so that junk from
+    one cannot widen the band; without a `source` column all rows are of one. Rows also count a little towards the next
+    smaller and larger class, which decides where a class has few rows of its own. There are at most 677
+    languages times 42 size classes, and measures are rounded, so each band comes from a bounded number of values.
     """
+    group = ["band_language", "band_size", "band_source"]
+    origin = F.col(source).cast("string") if source in measured.columns else F.lit("")
     values = (
         measured.where(~fails_base_rules())
-        .select(language_key(lang).alias("band_language"), _size_class().alias("band_size"), *[F.col("measures")[x].alias(x) for x in BANDED])
+        .select(language_key(lang).alias(group[0]), _size_class().alias(group[1]), F.xxhash64(origin).alias(group[2]), *[F.round(F.col("measures")[x], 3).alias(x) for x in BANDED])
         .distinct()
     )
-    quartiles = values.groupBy("band_language", "band_size").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in BANDED])
+    alike = values.groupBy(*group, *BANDED).agg(F.count("*").alias("rows"))
+    sizes = alike.groupBy(*group).agg(F.sum("rows").alias("source_rows"))
+    step = F.explode(F.array(*[F.lit(x) for x in (-1, 0, 1)]))
+    weight = (F.when(F.col("step") == 0, OWN_WEIGHT).otherwise(OWN_WEIGHT // 100) * F.col("rows") / F.greatest("source_rows", F.lit(FEW_ROWS))).cast("long") + 1
+    weighed = alike.join(sizes, group).withColumn("step", step).withColumn("weight", weight).withColumn("band_size", F.col("band_size") + F.col("step"))
+    quartiles = weighed.groupBy("band_language", "band_size").agg(*[F.percentile(x, [0.25, 0.5, 0.75], F.col("weight")).alias(x) for x in BANDED])
     bands = []
     for name in BANDED:
         low, middle, high = (F.col(name)[k] for k in range(3))

@@ -103,7 +103,7 @@ def judged_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def token_quality(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Word and token measures of every document, and whether they pass the rules and their language's bands."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
     measured = stored(measure_texts(docs, tokenizer_path("piece_bpe_32k.model", tokenizer_dir)).drop("text"), "token_quality")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     more = ["chars_per_token", "byte_share", "token_entropy"]
