@@ -19,7 +19,7 @@ from tillroll.llm.jobs import quality_grades
 from tillroll.llm.ordinal_quality import fit_quality, grade_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sharding import number_in_shards, rendezvous_shard
-from tillroll.llm.url_filter import Segmenter, UrlRule, fit_urls, judge_urls
+from tillroll.llm.url_filter import LEXICON_BITS, HashedCounts, Segmenter, UrlRule, fit_urls, judge_urls
 from tillroll.llm.wrappers import extract_pages
 
 RANDOM = np.random.Generator(np.random.PCG64(7))
@@ -96,6 +96,14 @@ def test_unusual_tokens_fall_out_of_their_language_band(spark):
     assert not kept[60] and sum(kept.values()) >= 58
 
 
+def test_junk_from_one_source_does_not_widen_the_band(spark):
+    noise = [" ".join("".join(map(chr, RANDOM.integers(0x4E00, 0x9000, int(n)))) for n in RANDOM.integers(2, 9, 120)) for _ in range(80)]
+    rows = [(k, sentence(120), "en", f"s{k % 6}") for k in range(120)] + [(1000 + k, x, "en", "junk") for k, x in enumerate(noise)]
+    docs = spark.createDataFrame([*rows, (2000, sentence(300), "en", None)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in judge_documents(measure_texts(docs, vocabulary("piece_bpe_32k.model"))).collect()}
+    assert sum(kept[k] for k in range(120)) >= 116 and not any(kept[1000 + k] for k in range(80))
+
+
 def test_grades_order_held_out_texts(spark):
     marks = (["junk", "spam"], ["rude", "nasty"], ["calm", "clear"])
     texts = [(k % 3, sentence(40) + " " + " ".join(RANDOM.choice(marks[k % 3], 4))) for k in range(240)]
@@ -225,15 +233,35 @@ def test_names_are_split_by_all_words_however_many(spark):
     assert split("essex") == ("essex",) and split(words[-1] + "essex") == (words[-1], "essex")
 
 
+def test_names_are_split_among_twenty_million_words():
+    rows = np.stack([np.bincount(RANDOM.integers(0, 1 << LEXICON_BITS, 20_000_000), minlength=1 << LEXICON_BITS) * 2 for _ in range(3)])
+    lexicon = HashedCounts(rows)
+    for word in ("cheap", "pills", "best", "casino", "essex"):
+        lexicon.add(word, 20_000)
+    split = Segmenter(lexicon).split
+    assert [split(x) for x in ("cheappills", "bestcasino", "essex")] == [("cheap", "pills"), ("best", "casino"), ("essex",)]
+
+
 def page_texts(spark, htmls):
     rows = [(k, f"http://site.net/{k}", x) for k, x in enumerate(htmls)]
     return [r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
 
 
-def test_page_texts_come_from_the_slots_of_the_host_template(spark):
+def test_page_texts_keep_what_all_articles_share(spark):
     texts = [[sentence(30), sentence(30)] for _ in range(5)]
     page = "<body><div>All rights reserved</div><main><p>{}<p>Read more every day<p>{}<article class=card>{}</article></main></body>"
-    assert page_texts(spark, [page.format(*x, sentence(4)) for x in texts]) == [" ".join(x) for x in texts]
+    assert page_texts(spark, [page.format(*x, sentence(4)) for x in texts]) == [f"{a} Read more every day {b}" for a, b in texts]
+    recipe = "<body><div>All rights reserved</div>{}<h1>{}</h1><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p>{}<div>Back to top</div>"
+    for opening, closing in (("<div class=recipe>", "</div>"), ("", "")):
+        pages = [recipe.format(opening, a[:20].strip(), a, b, closing) for a, b in texts]
+        assert page_texts(spark, pages) == [f"{' '.join(a[:20].split())} Ingredients {a} Method {b}" for a, b in texts]
+
+
+def test_page_texts_leave_out_named_parts_beside_the_article(spark):
+    texts = [sentence(60) for _ in range(4)]
+    page = "<body><article><div class=entry-header><h1>{}</h1></div><p>{}</p><ul class=related-posts><li>{}</ul><div class=comment-list><p>{}</div></article><div class=cookie-banner>{}</div>"
+    made = [page.format(f"Title {k}", x, sentence(5), sentence(9), sentence(5)) for k, x in enumerate(texts)]
+    assert page_texts(spark, made) == [f"Title {k} {x}" for k, x in enumerate(texts)]
 
 
 @pytest.mark.parametrize("opening", ["<body class=no-sidebar><div>", "<body><div class='content with-sidebar'>", "<body><article class='post share'>", "<body><div class=sidebar>"])
