@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +11,12 @@ import pyarrow.compute as pc
 from tillroll.llm.pieces import runs
 
 #: Distinct words a worker keeps; beyond it, the half that fewer texts needed is forgotten. Bounds memory, not results.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 #: Bytes of text encoded at a time; one longer text is still taken whole.
-RUN_SIZE = 4 << 20
+RUN_SIZE = 1 << 20
 #: Words joined into one text for the tokenizer, which is faster than one call for each word.
 JOINED_WORDS = 256
+TEXTS_A_CALL = 64
 #: Marks that end a word become a word of their own: the tokenizer parts them in any case, and fewer distinct words remain.
 _END_MARKS = r"([\pL\pN])([.,;:!?]+)(\s|$)"
 
@@ -80,9 +80,11 @@ class WordIds:
         self.words, self.sizes, self.uses = self.words.take(pa.array(kept)), self.sizes[kept], self.uses[kept]
 
     def _alone(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's own results are large, so only a few are held at a time.
+        calls = (self.tokenizer.encode_batch_fast(texts[k : k + TEXTS_A_CALL], add_special_tokens=False) for k in range(0, len(texts), TEXTS_A_CALL))
+        found = [np.array(x.ids, np.int32) for call in calls for x in call]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+        return np.concatenate([np.zeros(0, np.int32), *found]), sizes
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = [x.decode("utf-8", "replace") for x in words.to_pylist()]
@@ -110,3 +112,5 @@ def encoded_runs(batches: Iterable[pa.RecordBatch], table: WordIds) -> Iterator[
         for a, b in runs(sizes, RUN_SIZE):
             part = batch.slice(a, b - a)
             yield part, *table.ids(part.column("text"))
+            # Arrow keeps freed memory for itself, which here is more than what is in use.
+            pa.default_memory_pool().release_unused()
