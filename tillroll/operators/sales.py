@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import rounded_ratio
@@ -122,3 +122,30 @@ def window_summary(lines: DataFrame, merged: DataFrame) -> DataFrame:
         pairs.scalar().cast("bigint").alias("n_interactions"),
         "total_income",
     )
+
+
+def income_change(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each product's sales in two periods' lines, and how much of its change in income is due to volume and to price.
+
+    The volume effect is what the change in units would have brought at the earlier income per unit; the price
+    effect is the rest.  For a product without units in one period, all of the change counts as volume.
+    """
+
+    def marked(lines: DataFrame, is_current: bool) -> DataFrame:
+        return lines.select("product", F.col("units").cast("bigint").alias("units"), "amount", F.lit(is_current).alias("is_current"))
+
+    def total(column: str, period: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(period, F.col(column))), F.lit(0)).cast(kind)
+
+    now, before = F.col("is_current"), ~F.col("is_current")
+    sums = marked(current, True).union(marked(earlier, False)).groupBy("product").agg(
+        F.when(~F.bool_or(before), "new").when(~F.bool_or(now), "gone").otherwise("kept").alias("status"),
+        total("units", before, "bigint").alias("earlier_units"), total("units", now, "bigint").alias("units"),
+        total("amount", before, "decimal(38,2)").alias("earlier_income"), total("amount", now, "decimal(38,2)").alias("income"),
+    )
+    change = (F.col("income") - F.col("earlier_income")).cast("decimal(38,2)")
+    at_earlier_price = rounded_ratio(
+        ((F.col("units") - F.col("earlier_units")) * F.col("earlier_income")).cast("decimal(38,2)"), F.col("earlier_units").cast("decimal(38,0)"), 2
+    )
+    volume = F.when((F.col("units") > 0) & (F.col("earlier_units") > 0), at_earlier_price).otherwise(change)
+    return sums.withColumn("volume_effect", volume).withColumn("price_effect", (change - F.col("volume_effect")).cast("decimal(38,2)"))
