@@ -48,6 +48,12 @@ def test_training_repeats_with_fixed_seed_and_blocks(spark, planted):
     assert first == second
 
 
+def test_more_ratings_make_more_client_blocks_but_no_more_item_blocks(spark):
+    small, large = (rc.als_estimator(n_ratings=n) for n in (100_000, 150_000_000))
+    assert (small.getNumUserBlocks(), large.getNumUserBlocks()) == (4, 154)
+    assert small.getNumItemBlocks() == large.getNumItemBlocks() == 4
+
+
 def test_colliding_clients_stay_distinct_users(spark):
     # 1 and 4294967296 fold to the same 32-bit hash.
     rows = [(1, 100, 2), (4294967296, 101, 2), (7, 100, 1), (7, 101, 1)]

@@ -47,6 +47,7 @@ class AlsParams:
     max_iter: int = 20
     seed: int = 42
     ratings_per_block: int = 1_000_000
+    item_blocks: int = 4
     checkpoint_interval: int = 5
 
 
@@ -172,8 +173,11 @@ def top_recommendations_all(client_factors: DataFrame, item_factors: DataFrame,
 
 
 def als_estimator(params: AlsParams = AlsParams(), n_ratings: int = 0) -> ALS:
-    """The estimator, with blocks that grow with the ratings and are the same for the same data."""
-    blocks = 4 + n_ratings // params.ratings_per_block
+    """The estimator, with client blocks that grow with the ratings and are the same for the same data.
+
+    Each iteration sends a client's factors once to every item block it bought from, so the number of item
+    blocks is fixed: what is shuffled then grows with the clients, not with clients times blocks.
+    """
     return ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -181,8 +185,8 @@ def als_estimator(params: AlsParams = AlsParams(), n_ratings: int = 0) -> ALS:
         alpha=params.alpha,
         implicitPrefs=True,
         seed=params.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=4 + n_ratings // params.ratings_per_block,
+        numItemBlocks=params.item_blocks,
         checkpointInterval=params.checkpoint_interval,
         userCol="client_index",
         itemCol="item_id",
