@@ -55,6 +55,16 @@ def test_recommender_is_tested_on_later_purchases(spark, tmp_path):
         recommend.evaluate_recommender(spark, folder, days=30, test_days=30)
 
 
+def test_popularity_is_counted_without_grouping_the_tickets_again(spark, tmp_path, monkeypatch):
+    tickets = [(c, day, ["A", "B"] if c else ["A"]) for c in range(6) for day in ("2016-10-01", "2016-12-20")]
+    folder = write_baskets(spark, tmp_path, tickets + [(9, "2016-10-02", ["B", "B", "C"])])
+    uses, merged = [], recommend.ProductTables.merged.func
+    monkeypatch.setattr(recommend.ProductTables, "merged", property(lambda tables: uses.append(1) or merged(tables)))
+    # A and B are each on six tickets; the smaller id is A's, which all six clients buy again (B: five of them).
+    assert recommend.evaluate_recommender(spark, folder, n=1).first().popularity_hit_rate == 1.0
+    assert len(uses) == 1
+
+
 def test_bought_products_make_room_for_the_next_best(spark, tmp_path):
     groups = {g: [f"{g}{k}" for k in range(5)] for g in "XY"}
     missing = {c: groups["XY"[c % 2]][c % 5] for c in range(20)}

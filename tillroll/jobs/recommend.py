@@ -16,6 +16,7 @@ from tillroll.functions.columns import parse_client_text
 from tillroll.operators import catalog as cat
 from tillroll.operators import cleaning as cln
 from tillroll.operators import recommend as rc
+from tillroll.operators import sales as sa
 from tillroll.params import DEFAULT_DAYS, DEFAULT_END_DATE, DEFAULT_RECOMMENDATIONS, DEFAULT_TOP_K, Window, check_k
 from tillroll.plans.product_tables import ProductTables
 from tillroll.session import output_folder
@@ -161,11 +162,13 @@ def evaluate_recommender(
     held_out = F.col("day") > F.lit(window.end - dt.timedelta(days=test_days))
     tables = ProductTables(lines.where(~held_out))
     later = lines.where(held_out).select("client", "product").distinct()
-    trained = rc.train(stored(tables.interactions, "evaluate_recommender"))
+    interactions = stored(tables.interactions, "evaluate_recommender")
+    trained = rc.train(interactions)
     tested = stored(later.join(trained.client_factors.select("client"), "client", "left_semi"), "evaluate_recommender")
     clients = trained.client_factors.join(tested, "client", "left_semi").select("client", "features", F.lit(n).alias("n"))
     own = rc.top_items_per_client(clients, trained.item_factors).join(tables.product_ids, "item_id").select("client", "product")
-    popular = tables.times_purchased.orderBy(F.desc("times_purchased"), "item_id").limit(n).join(tables.product_ids, "item_id").select("product")
+    most_bought = sa.times_purchased(interactions).orderBy(F.desc("times_purchased"), "item_id").limit(n)
+    popular = most_bought.join(tables.product_ids, "item_id").select("product")
     hits = tested.join(own, ["client", "product"], "left_semi"), tested.join(popular, "product", "left_semi")
     n_clients, by_model, by_popularity = (x.agg(F.countDistinct("client").alias("n")).scalar() for x in (tested, *hits))
     return spark.range(1).select(
