@@ -54,6 +54,16 @@ def test_more_ratings_make_more_client_blocks_but_no_more_item_blocks(spark):
     assert small.getNumItemBlocks() == large.getNumItemBlocks() == 4
 
 
+def test_pairs_are_shuffled_to_add_counts_only_where_they_may_repeat(spark):
+    index = spark.createDataFrame([(1, 0), (2, 1)], "client bigint, client_index int")
+    pairs = spark.createDataFrame([(1, 100, 2), (1, 101, 1), (2, 100, 4)], "client bigint, item_id int, n_tickets bigint")
+    unique, summed = rc.als_ratings(pairs, index, unique_pairs=True), rc.als_ratings(pairs.union(pairs), index)
+    assert sorted(map(tuple, unique.collect())) == [(0, 100, 2.0), (0, 101, 1.0), (1, 100, 4.0)]
+    assert sorted(map(tuple, summed.collect())) == [(0, 100, 4.0), (0, 101, 2.0), (1, 100, 8.0)]
+    plans = [x._jdf.queryExecution().sparkPlan().toString() for x in (unique, summed)]
+    assert ["Aggregate" in x for x in plans] == [False, True]
+
+
 def test_colliding_clients_stay_distinct_users(spark):
     # 1 and 4294967296 fold to the same 32-bit hash.
     rows = [(1, 100, 2), (4294967296, 101, 2), (7, 100, 1), (7, 101, 1)]

@@ -86,7 +86,7 @@ def _named(recommendations: DataFrame, catalog_ids: DataFrame) -> DataFrame:
 def als_train(spark: SparkSession, tables_dir: str, end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
     """Fit implicit ALS on the window's interactions; returns the client and item factors."""
     tables = window_tables(spark, tables_dir, end_date, days)
-    return rc.factors_table(rc.train(tables.interactions, tables.clients))
+    return rc.factors_table(rc.train(tables.interactions, tables.clients, unique_pairs=True))
 
 
 def recommend(
@@ -107,7 +107,7 @@ def recommend(
     known = tables.clients.where(F.col("client") == F.lit(client).cast("bigint")).limit(1).count() > 0
     if not known:
         return spark.createDataFrame([], NAMED_SCHEMA)
-    trained = rc.train(tables.interactions, tables.clients)
+    trained = rc.train(tables.interactions, tables.clients, unique_pairs=True)
     top = rc.top_scores(rc.score_items(trained.client_factors, trained.item_factors, client), n)
     return _named(top, tables.product_ids)
 
@@ -120,7 +120,7 @@ def recommend_all_clients(
     n = check_k(n, "n")
     window = Window.of(end_date, days)
     tables = window_tables(spark, tables_dir, end_date, days)
-    trained = rc.train(tables.interactions, tables.clients)
+    trained = rc.train(tables.interactions, tables.clients, unique_pairs=True)
     folder = output_folder(spark, "recommend_all_clients", f"{_source_key(tables_dir)}/{window.label}")
     factors = trained.client_factors.select("client", "features", F.lit(n).alias("n"))
     best = rc.top_items_per_client(factors, trained.item_factors)
@@ -139,7 +139,7 @@ def recommend_excluding_bought(
     n = check_k(n, "n")
     tables = window_tables(spark, tables_dir, end_date, days)
     interactions = stored(tables.interactions, "recommend_excluding_bought")
-    trained = rc.train(interactions, tables.clients)
+    trained = rc.train(interactions, tables.clients, unique_pairs=True)
     wanted = interactions if client is None else interactions.where(F.col("client") == F.lit(client).cast("bigint"))
     bought = wanted.groupBy("client").agg(F.collect_set("item_id").alias("excluded"))
     factors = trained.client_factors.join(bought, "client").select("client", "features", F.lit(n).alias("n"), "excluded")
@@ -163,7 +163,7 @@ def evaluate_recommender(
     tables = ProductTables(lines.where(~held_out))
     later = lines.where(held_out).select("client", "product").distinct()
     interactions = stored(tables.interactions, "evaluate_recommender")
-    trained = rc.train(interactions)
+    trained = rc.train(interactions, unique_pairs=True)
     tested = stored(later.join(trained.client_factors.select("client"), "client", "left_semi"), "evaluate_recommender")
     clients = trained.client_factors.join(tested, "client", "left_semi").select("client", "features", F.lit(n).alias("n"))
     own = rc.top_items_per_client(clients, trained.item_factors).join(tables.product_ids, "item_id").select("client", "product")

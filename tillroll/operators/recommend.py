@@ -205,18 +205,27 @@ class TrainedModel:
     item_factors: DataFrame
 
 
-def train(interactions: DataFrame, clients: DataFrame | None = None, params: AlsParams = AlsParams()) -> TrainedModel:
+def als_ratings(interactions: DataFrame, index: DataFrame, unique_pairs: bool = False) -> DataFrame:
+    """``(client_index, item_id, n_tickets)``, one row for each client and item; repeated pairs add their counts.
+
+    ``unique_pairs`` says that no pair repeats, so the interactions need not be shuffled to add any up.
+    """
+    pairs = interactions if unique_pairs else interactions.groupBy("client", "item_id").agg(F.sum("n_tickets").alias("n_tickets"))
+    return pairs.join(index, "client").select("client_index", "item_id", F.col("n_tickets").cast("float").alias("n_tickets"))
+
+
+def train(
+    interactions: DataFrame, clients: DataFrame | None = None, params: AlsParams = AlsParams(), unique_pairs: bool = False
+) -> TrainedModel:
     """Fit implicit ALS on ``(client, item_id, n_tickets)``; repeated pairs add their counts.
 
     ``clients`` (default: the interaction clients) fixes the dense index; the
     training input is persisted because ALS reads it once per iteration.
+    ``unique_pairs`` says that no pair repeats, as in a window's interactions.
     """
     shared_dir(interactions.sparkSession)
-    ratings = interactions.groupBy("client", "item_id").agg(F.sum("n_tickets").alias("n_tickets"))
-    index = client_index(clients if clients is not None else ratings.select("client"))
-    data = ratings.join(index, "client").select(
-        "client_index", "item_id", F.col("n_tickets").cast("float").alias("n_tickets")
-    ).persist()
+    index = client_index(clients if clients is not None else interactions.select("client"))
+    data = als_ratings(interactions, index, unique_pairs).persist()
     try:
         n_ratings = data.count()
         model = als_estimator(params, n_ratings).fit(data) if n_ratings else None
