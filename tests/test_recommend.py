@@ -114,3 +114,26 @@ def test_top_n_paths_agree_with_brute_force_and_break_ties_by_id(spark):
     client = clients[0][0]
     single = [(r["rank"], r.item_id, r.score) for r in rc.top_scores(rc.score_items(cf, itf, client), 5).collect()]
     assert single == expected[client]
+
+
+def test_clients_are_computed_once_however_items_are_dealt(spark):
+    cf, itf, clients, items = factor_tables(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        wanted = cf.selectExpr("client", "features", "5 AS n").mapInArrow(counted, "client bigint, features array<float>, n int")
+        got = rc.top_items_per_client(wanted, itf, items_per_block=7).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.client, r["rank"], r.item_id, r.score) for r in got} == {(c, *x) for c, rows in brute_force_top(clients, items, 5).items() for x in rows}
+    assert computed.value == len(clients)

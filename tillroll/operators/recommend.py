@@ -154,8 +154,11 @@ def top_items_per_client(clients: DataFrame, item_factors: DataFrame, items_per_
         .select("client", F.col("n").cast("int").alias("n"), "features", excluded.cast("array<int>").alias("excluded"))
         .mapInArrow(_pack_clients, packed)
     )
+    # In one partition: each client task then meets all item blocks, and clients are not computed again for each part of the items.
     item_blocks = (
         item_factors.where("features is not null")
+        .select("item_id", "features")
+        .repartition(1)
         .groupBy(F.floor(F.col("item_id") / items_per_block))
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "features"))).alias("items"))
         .select(F.col("items.item_id").alias("items"), F.flatten("items.features").alias("item_features"))
